@@ -70,3 +70,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, rows_key: str | Column, table
     hot_table = F.broadcast(table.where(F.col(table_key).isin(keys)))
     cold_table = table.where(~F.col(table_key).isin(keys))
     return _join(cold_rows, cold_table).unionByName(_join(hot_rows, hot_table))
+
+
+# Largest word list or lookup table that is shipped to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(table)`` when it has at most ``max_rows`` rows, else ``table`` (shuffle join)."""
+    rows = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if rows <= max_rows else table

@@ -15,30 +15,34 @@ aggregations over the node table:
   decides whether the chain ends at the post or is cut off.
 
 Each round is checkpointed in the shared folder, so the plan stays short and a lost
-executor costs one round.  Reply links form no cycle; a chain still jumping after 62
-rounds raises.
+executor costs one round.  A comment that names itself as its parent ends its own chain
+(it reaches nothing, and its replies reach only it).  Longer cycles cannot be resolved: a
+chain still jumping after log2(nodes) + 2 rounds raises.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.session import cut_lineage
 
-MAX_ROUNDS = 62
-
 
 def _initial_state(comments: DataFrame) -> DataFrame:
     named = comments.select("name", "parent_id", "link_id")
+    self_loop = F.col("parent_id") == F.col("name")
     comment_nodes = named.select(
         F.col("name").alias("node"),
-        F.col("parent_id").alias("jmp"),
-        F.lit(1).cast("bigint").alias("d"),
+        F.when(self_loop, F.col("name")).otherwise(F.col("parent_id")).alias("jmp"),
+        F.when(self_loop, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("d"),
         F.lit(1).cast("bigint").alias("c"),
-        (F.col("parent_id") == F.col("link_id")).cast("int").alias("lr"),
-        F.lit(False).alias("term"),
-        F.lit(False).alias("done"),
+        F.when(self_loop, F.lit(0))
+         .otherwise((F.col("parent_id") == F.col("link_id")).cast("int")).alias("lr"),
+        self_loop.alias("term"),
+        self_loop.alias("done"),
+        F.lit(True).alias("comment"),
     )
     tops = (named.select(F.col("parent_id").alias("node")).distinct()
             .join(named.select(F.col("name").alias("node")), "node", "left_anti"))
@@ -50,6 +54,7 @@ def _initial_state(comments: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("lr"),
         F.lit(True).alias("term"),
         F.lit(True).alias("done"),
+        F.lit(False).alias("comment"),
     )
     return comment_nodes.unionByName(top_nodes)
 
@@ -70,6 +75,7 @@ def _round(state: DataFrame, step: int) -> DataFrame:
         F.when(top, F.col("lr")).otherwise(F.col("y_lr")).alias("lr"),
         "term",
         F.when(top, F.lit(True)).otherwise(F.col("y_done")).alias("done"),
+        "comment",
     )
     settled = state.where(F.col("done"))
     gains = (state.where((F.col("d") == step) & ~F.col("term"))
@@ -90,8 +96,9 @@ def tree_metrics(comments: DataFrame) -> DataFrame:
     ``depth`` (hops to the top comment when rooted, else 0; NULL for non-comments).
     """
     state = cut_lineage(_initial_state(comments))
+    nodes = state.count()
     step = 1
-    for _ in range(MAX_ROUNDS):
+    for _ in range(math.ceil(math.log2(max(nodes, 2))) + 2):
         state = cut_lineage(_round(state, step))
         step *= 2
         status = state.agg(F.count_if(~F.col("done")).alias("active"),
@@ -99,8 +106,8 @@ def tree_metrics(comments: DataFrame) -> DataFrame:
         if status["active"] == 0 and (status["max_d"] or 0) < step:
             break
     else:
-        raise ValueError("reply links form a cycle or exceed 2^62 levels")
-    comment = ~F.col("term")
+        raise ValueError("reply links form a cycle")
+    comment = F.col("comment")
     return state.select(
         "node",
         comment.alias("is_comment"),

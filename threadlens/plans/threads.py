@@ -12,6 +12,7 @@ from threadlens.operators import threads as th
 from threadlens.operators.dedup import duplicate_report
 from threadlens.operators.trees import tree_metrics
 from threadlens.plans.common import reduced_comments
+from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
 from threadlens.sources.tables import COMMENT_COLUMNS, read_comments
 
 THREAD_FEATURES = ["parent_ups", "time_since_parent", "is_root", "depth", "weekday", "hour",
@@ -126,3 +127,68 @@ def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count("ups").alias("labelled"),
                  F.avg("ups").alias("mean_ups"),
                  F.avg("time_since_parent").alias("mean_delay")))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+DEDUP_COMMENTS_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="SELECT * FROM reduced")
+
+THREAD_DEPTH_SQL = with_ctes(REDUCED_COMMENTS_CTE, DEPTH_CTE, body="SELECT * FROM depths")
+
+PARENT_LOOKUP_SQL = with_ctes(REDUCED_COMMENTS_CTE, PARENTS_CTE, body="""
+SELECT name, parent_found, parent_ups, time_since_parent FROM parents""")
+
+IMPUTE_PARENT_FEATURES_SQL = with_ctes(REDUCED_COMMENTS_CTE, PARENTS_CTE, """
+zeroed AS (
+  SELECT name, CAST(parent_id = link_id AS INT) AS is_root,
+         CASE WHEN parent_id = link_id THEN 0 ELSE time_since_parent END AS time_since_parent,
+         CASE WHEN parent_id = link_id AND ups IS NOT NULL THEN 0 ELSE parent_ups END AS parent_ups
+  FROM parents
+),
+mode_delay AS (
+  SELECT time_since_parent AS v FROM zeroed WHERE time_since_parent IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+mode_ups AS (
+  SELECT parent_ups AS v FROM zeroed WHERE parent_ups IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+)""", body="""
+SELECT name, is_root,
+       CAST(coalesce(time_since_parent, (SELECT v FROM mode_delay)) AS BIGINT) AS time_since_parent,
+       CAST(coalesce(parent_ups, (SELECT v FROM mode_ups)) AS BIGINT) AS parent_ups
+FROM zeroed""")
+
+COMMENT_TIME_PARTS_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, CAST(isodow(to_timestamp(created_utc) AT TIME ZONE 'UTC') - 1 AS INT) AS weekday,
+       CAST(hour(to_timestamp(created_utc) AT TIME ZONE 'UTC') AS INT) AS hour
+FROM reduced""")
+
+NUM_COMMENTS_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, author,
+       CASE WHEN author IS NULL THEN NULL ELSE
+         row_number() OVER (PARTITION BY author ORDER BY created_utc, name) END AS num_comments
+FROM reduced""")
+
+FLAG_DELETED_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, body_clean,
+       CAST(coalesce(lower(author) LIKE '%deleted%', false) OR lower(body_clean) LIKE '%deleted%' AS INT) AS deleted
+FROM (SELECT *, CASE WHEN body IS NULL OR body = '[deleted]' THEN '' ELSE body END AS body_clean FROM reduced) t""")
+
+AUTHOR_COUNT_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, CASE WHEN author IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY author) END AS author_count
+FROM reduced""")
+
+PARENT_ID_COUNT_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, count(*) OVER (PARTITION BY parent_id) AS parent_id_count FROM reduced""")
+
+PREVIEW_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT * FROM reduced ORDER BY created_utc, name LIMIT 5""")
+
+SPLIT_LABELLED_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
+SELECT name, ups, CASE WHEN ups IS NOT NULL THEN 'train' ELSE 'predict' END AS split FROM reduced""")
+
+THREAD_SUMMARY_SQL = with_ctes(REDUCED_COMMENTS_CTE, DEPTH_CTE, PARENTS_CTE, body="""
+SELECT p.subreddit, d.depth, count(*) AS comments, count(p.ups) AS labelled,
+       avg(p.ups) AS mean_ups, avg(p.time_since_parent) AS mean_delay
+FROM parents p JOIN depths d USING (name)
+GROUP BY 1, 2""")
