@@ -70,3 +70,32 @@ def cut_lineage(df, spark: SparkSession | None = None):
     """
     checkpoint_root(spark or df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``threadlens`` package importable in executor Python workers.
+
+    Jobs that run pandas code on executors call this; it zips the installed package once
+    per application and registers it with ``addPyFile``, which Spark distributes to every
+    executor.  Deployments that install the package on all hosts lose nothing by it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="threadlens-pkg-"), "threadlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join("threadlens", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
