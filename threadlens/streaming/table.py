@@ -1,0 +1,74 @@
+"""A comment table kept at one current row per name, merged batch by batch.
+
+Rows are stored partitioned by the UTC day of ``created_utc``.  Merging a batch rewrites
+only the day partitions it touches: the batch's own days and the days where its names
+already live.  The kept version of a name is the greatest under the same order as
+``reduce_per_name``, a total order over all columns, so a merge is idempotent and the
+final table does not depend on the order or repetition of batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadlens.functions.time import utc_day
+from threadlens.operators.dedup import reduce_per_name
+from threadlens.sources.tables import COMMENT_COLUMNS
+
+DAY = "day"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (staging output)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class CommentTable:
+    """Upsert-by-name comment table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).select(*COMMENT_COLUMNS)
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert ``batch``: a row replaces the stored row of its name when it ranks higher."""
+        spark = self.spark
+        incoming = batch.select(*COMMENT_COLUMNS)
+        if not self.exists():
+            (reduce_per_name(incoming).withColumn(DAY, utc_day("created_utc").cast("string"))
+             .write.mode("overwrite").partitionBy(DAY).parquet(self.path))
+            return
+        stored = spark.read.parquet(self.path)
+        names = incoming.select("name").distinct()
+        days = (stored.join(names, "name", "left_semi").select(DAY)
+                .unionByName(incoming.select(utc_day("created_utc").cast("string").alias(DAY)))
+                .distinct().collect())
+        touched = [r[DAY] for r in days]
+        if not touched:
+            return
+        current = stored.where(F.col(DAY).isin(touched)).select(*COMMENT_COLUMNS)
+        merged = reduce_per_name(current.unionByName(incoming)).withColumn(
+            DAY, utc_day("created_utc").cast("string"))
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        merged.write.partitionBy(DAY).parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path))
+        _remove_own(spark, staging)
