@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from threadlens.operators.voterank import voterank
 from threadlens.plans import graph as P
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, duckdb_rows
+from sqlcheck import assert_matches_sql, duckdb_rows
 from threadlens.plans import reports as P
 from threadlens.plans.reference_sql import PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
 

@@ -56,3 +56,10 @@ def duplicate_report(comments: DataFrame) -> DataFrame:
         F.count_if(F.col("versions") > 1).alias("resolved_names"),
         F.sum(F.col("versions") - 1).alias("superseded_versions"),
     )
+
+
+def reduce_per_key(comments: DataFrame, key: str) -> DataFrame:
+    """One row per distinct ``key`` value, preferring versions as ``reduce_per_name`` does."""
+    by_key = Window.partitionBy(key).orderBy(*version_order(), F.col("name").desc_nulls_last())
+    return (comments.withColumn("_version", F.row_number().over(by_key))
+            .where(F.col("_version") == 1).drop("_version"))

@@ -65,7 +65,7 @@ def author_reply_graph(comments: DataFrame) -> DataFrame:
     kept = real_authors(comments)
     replies = kept.select("parent_id", F.col("author").alias("author_from")).distinct()
     parents = kept.select(F.col("name").alias("_p_name"), F.col("author").alias("author_to"))
-    pairs = lookup_join(replies, parents, "parent_id", "_p_name", how="inner", detect_hot=True)
+    pairs = lookup_join(replies, parents, "parent_id", "_p_name", how="inner")
     return pairs.groupBy("author_from", "author_to").agg(F.count(F.lit(1)).alias("weight"))
 
 

@@ -3,10 +3,11 @@
 Comment data has hot keys: the ``[deleted]`` author, a few huge threads, a post with
 thousands of top-level replies.  A plain shuffle join sends every row of a hot key to
 one task.  ``lookup_join`` attaches to each row the single matching row of a table that
-holds at most one row per key.  Keys known or detected to be hot are answered by a
-broadcast of just their table rows (at most one per hot key, so the broadcast size is
-bounded by the number of hot keys); every other key takes the ordinary shuffle join,
-where adaptive execution can still split skewed partitions.
+holds at most one row per key.  Keys known (or, on request, detected) to be hot are
+salted: their rows get one of ``salts`` random salts and their table rows are replicated
+once per salt, so a hot key spreads over ``salts`` tasks while the input is read once.
+Other keys keep salt 0.  Skew on keys nobody named is left to adaptive execution, which
+splits oversized join partitions at run time.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per key above which a key counts as hot, and the most hot keys handled apart.
-# A session can override the first with the ``threadlens.skew.hotKeyRows`` setting.
+# Rows per key above which a detected key counts as hot, the most hot keys salted, and the
+# number of salts per hot key.  ``threadlens.skew.hotKeyRows`` overrides the first.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 MAX_HOT_KEYS = 10_000
+DEFAULT_SALTS = 32
 
 
 def hot_key_rows(df: DataFrame) -> int:
@@ -44,32 +46,29 @@ def detect_hot_keys(rows: DataFrame, key: str | Column, threshold: int | None =
 
 def lookup_join(rows: DataFrame, table: DataFrame, rows_key: str | Column, table_key: str,
                 how: str = "left", hot_keys: list | None = None, detect_hot: bool = False,
-                extra_condition: Column | None = None) -> DataFrame:
+                extra_condition: Column | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join ``rows`` to ``table`` (unique on ``table_key``) on ``rows_key == table_key``.
 
     ``how`` is ``left`` or ``inner``.  ``table``'s columns must not clash with ``rows``'.
-    ``hot_keys`` lists keys to serve by broadcast; ``detect_hot`` adds any key whose row
-    count exceeds the session threshold.  ``extra_condition`` further restricts matches.
+    ``hot_keys`` lists keys to salt; ``detect_hot`` adds keys whose row count passes the
+    session threshold (one extra aggregation over the key column).  ``extra_condition``
+    further restricts matches.
     """
     key_col = F.col(rows_key) if isinstance(rows_key, str) else rows_key
     keys = list(hot_keys or [])
     if detect_hot:
         keys += [k for k in detect_hot_keys(rows, key_col) if k not in keys]
-
-    def _join(left: DataFrame, right: DataFrame) -> DataFrame:
-        cond = key_col == right[table_key]
-        if extra_condition is not None:
-            cond = cond & extra_condition
-        return left.join(right, cond, how)
-
     if not keys:
-        return _join(rows, table)
-    is_hot = key_col.isin(keys)
-    hot_rows = rows.where(is_hot)
-    cold_rows = rows.where(~is_hot | key_col.isNull())
-    hot_table = F.broadcast(table.where(F.col(table_key).isin(keys)))
-    cold_table = table.where(~F.col(table_key).isin(keys))
-    return _join(cold_rows, cold_table).unionByName(_join(hot_rows, hot_table))
+        cond = key_col == table[table_key]
+        return rows.join(table, cond if extra_condition is None else cond & extra_condition, how)
+    salted_rows = rows.withColumn(
+        "_salt", F.when(key_col.isin(keys), F.floor(F.rand(17) * salts)).otherwise(F.lit(0)).cast("int"))
+    spread = F.when(F.col(table_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_table = table.withColumn("_t_salt", F.explode(spread))
+    cond = (key_col == salted_table[table_key]) & (salted_rows["_salt"] == salted_table["_t_salt"])
+    if extra_condition is not None:
+        cond = cond & extra_condition
+    return salted_rows.join(salted_table, cond, how).drop("_salt", "_t_salt")
 
 
 # Largest word list or lookup table that is shipped to every task.

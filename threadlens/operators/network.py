@@ -28,11 +28,15 @@ LINK_METRICS = ["link_popularity"]
 NETWORK_FEATURES = COMMENT_METRICS + AUTHOR_METRICS + LINK_METRICS
 
 
-def comment_metrics(comments: DataFrame) -> DataFrame:
-    """Per node of the reply graph: subtree sizes and the three degree centralities."""
+def comment_metrics(comments: DataFrame, trees: DataFrame | None = None) -> DataFrame:
+    """Per node of the reply graph: subtree sizes and the three degree centralities.
+
+    ``trees`` may pass in already computed ``tree_metrics`` of ``comments``.
+    """
     graph = cut_lineage(g.comment_graph(comments))
     central = g.degree_centralities(graph, "com", nodes=graph.count())
-    sizes = tree_metrics(comments).select("node", "n_ancestors", "n_descendants")
+    trees = trees if trees is not None else tree_metrics(comments)
+    sizes = trees.select("node", "n_ancestors", "n_descendants")
     return sizes.join(central, "node")
 
 
@@ -69,7 +73,7 @@ class NetworkModel:
                   .withColumn("author_is_deleted", F.coalesce((F.col("author") == "[deleted]").cast("int"), F.lit(0)))
                   .fillna(0, subset=AUTHOR_METRICS))
         links = self.link_metrics.withColumnRenamed("link_id", "_m_link")
-        out = lookup_join(out, links, "link_id", "_m_link", detect_hot=True).drop("_m_link")
+        out = lookup_join(out, links, "link_id", "_m_link").drop("_m_link")
         return out
 
 
@@ -79,12 +83,13 @@ class NetworkFeatures:
     def __init__(self, influential: int = 1000):
         self.influential = influential
 
-    def fit(self, comments: DataFrame) -> NetworkModel:
+    def fit(self, comments: DataFrame, trees: DataFrame | None = None) -> NetworkModel:
+        """Fit on ``comments``; ``trees`` may pass in their already computed tree metrics."""
         comments = cut_lineage(comments)
         authors = author_metrics(comments, self.influential)
         elected = [r["author"] for r in authors.where("author_is_influential = 1").select("author").collect()]
         return NetworkModel(
-            comment_metrics=cut_lineage(comment_metrics(comments)),
+            comment_metrics=cut_lineage(comment_metrics(comments, trees)),
             author_metrics=cut_lineage(authors),
             link_metrics=cut_lineage(g.link_popularity(comments)),
             elected=elected,

@@ -15,20 +15,26 @@ from pyspark.sql import functions as F
 from threadlens.operators.joins import lookup_join
 
 
-def nearest_rank_quantiles(df: DataFrame, group: list[str], value: str,
-                           probabilities: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank quantiles: the value at 1-based position ceil(p * n) of the sorted values.
-
-    Rows are first counted per (group, value); the running count is a window over that
-    histogram, so a group with billions of rows but few distinct values stays small.
-    """
+def value_histogram(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Rows per (group, non-NULL value) as ``_n``, with the running count ``_cum`` in value
+    order and the group total ``_total``.  Its size is the number of distinct values per
+    group, not the number of rows."""
     hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     ordered = Window.partitionBy(*group).orderBy(value)
-    cum = (hist.withColumn("_cum", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_total", F.sum("_n").over(Window.partitionBy(*group))))
-    picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col(value))).alias(name)
-             for name, p in probabilities.items()]
-    return cum.groupBy(*group).agg(*picks)
+    return (hist.withColumn("_cum", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_total", F.sum("_n").over(Window.partitionBy(*group))))
+
+
+def nearest_rank(value: str, p: float) -> F.Column:
+    """Aggregate over a ``value_histogram``: the value at 1-based position ceil(p * n)."""
+    return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(p)), F.col(value)))
+
+
+def nearest_rank_quantiles(df: DataFrame, group: list[str], value: str,
+                           probabilities: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank quantiles per group, computed over the value histogram."""
+    picks = [nearest_rank(value, p).alias(name) for name, p in probabilities.items()]
+    return value_histogram(df, group, value).groupBy(*group).agg(*picks)
 
 
 def top_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
@@ -48,4 +54,4 @@ def pearson(x: str, y: str) -> F.Column:
 def attach_group_min(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the smallest ``value`` of the row's group, by aggregate and lookup join."""
     mins = df.groupBy(F.col(group).alias(f"_{out}_key")).agg(F.min(value).alias(out))
-    return lookup_join(df, mins, group, f"_{out}_key", detect_hot=True).drop(f"_{out}_key")
+    return lookup_join(df, mins, group, f"_{out}_key").drop(f"_{out}_key")

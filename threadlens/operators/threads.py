@@ -24,7 +24,7 @@ def is_root(df: DataFrame) -> DataFrame:
     return df.withColumn("is_root", (F.col("parent_id") == F.col("link_id")).cast("int"))
 
 
-def parent_lookup(df: DataFrame, detect_hot: bool = True) -> DataFrame:
+def parent_lookup(df: DataFrame, detect_hot: bool = False) -> DataFrame:
     """Add ``parent_found``, ``parent_ups``, ``parent_created_utc`` and ``time_since_parent``.
 
     The parent is the row whose ``name`` equals ``parent_id``; top-level comments have
@@ -113,7 +113,7 @@ def flag_deleted(df: DataFrame) -> DataFrame:
 
 
 def attach_key_count(df: DataFrame, key: str, out: str, hot_keys: list | None = None,
-                     detect_hot: bool = True) -> DataFrame:
+                     detect_hot: bool = False) -> DataFrame:
     """Add ``out``: the number of rows sharing this row's ``key`` (NULL for a NULL key)."""
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias(out))

@@ -31,15 +31,17 @@ def deleted_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forum: labelled rows, negative and zero scores, min, nearest-rank quartiles, max."""
-    df = reduced_comments(spark, data_dir).where(F.col("ups").isNotNull())
-    counts = df.groupBy("subreddit").agg(
-        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("ups") < 0).alias("negative"),
-        F.count_if(F.col("ups") == 0).alias("zero"), F.min("ups").alias("min_ups"),
-        F.max("ups").alias("max_ups"))
-    quartiles = rp.nearest_rank_quantiles(df, ["subreddit"], "ups",
-                                          {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return counts.join(quartiles, "subreddit").select(
-        "subreddit", "labelled", "negative", "zero", "min_ups", "q1", "median", "q3", "max_ups")
+    hist = rp.value_histogram(reduced_comments(spark, data_dir), ["subreddit"], "ups")
+    ups, n = F.col("ups"), F.col("_n")
+    return hist.groupBy("subreddit").agg(
+        F.sum(n).alias("labelled"),
+        F.coalesce(F.sum(F.when(ups < 0, n)), F.lit(0)).alias("negative"),
+        F.coalesce(F.sum(F.when(ups == 0, n)), F.lit(0)).alias("zero"),
+        F.min(ups).alias("min_ups"),
+        rp.nearest_rank("ups", 0.25).alias("q1"),
+        rp.nearest_rank("ups", 0.5).alias("median"),
+        rp.nearest_rank("ups", 0.75).alias("q3"),
+        F.max(ups).alias("max_ups"))
 
 
 def forum_overview(spark: SparkSession, data_dir: str) -> DataFrame:
