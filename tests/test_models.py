@@ -93,29 +93,30 @@ def test_design_matrix_width(spark, small_dir):
 def test_early_stopped_fold_model_laws(spark, small_dir):
     rows = P.model_rows(spark, small_dir)
     labelled = shuffled_folds(rows.where("ups IS NOT NULL"), "id", 420)
-    params = {"maxIter": 12, "stepSize": 0.3, "maxDepth": 3}
+    params = {"maxIter": 12, "stepSize": 0.3, "maxDepth": 3, "subsamplingRate": 0.97,
+              "featureSubsetStrategy": "0.82"}
     fit = bt.fit_fold(labelled, rows.where("ups IS NULL"), 0, 0, params, patience=4)
     assert 1 <= fit.best_round <= fit.rounds_run == min(12, fit.best_round + 4)
-    assert fit.best_mae == min(fit.curve)
-    oof = fit.held_out.collect()
-    assert oof and all(np.isfinite(r["oof"]) for r in oof)
-    assert len(oof) == labelled.where("fold = 0").count()
-    held_mae = np.mean([abs(r["oof"] - u) for r, u in zip(
-        sorted(oof, key=lambda r: r["id"]),
-        [r["ups"] for r in sorted(labelled.where("fold = 0").select("id", "ups").collect(), key=lambda r: r["id"])])])
-    assert held_mae == pytest.approx(fit.best_mae, rel=1e-6)
-
-
-def test_predict_rounds_matches_full_model(spark, small_dir):
-    rows = P.model_rows(spark, small_dir).where("ups IS NOT NULL")
-    from threadlens.operators.features import fit_preparation
-    prep = fit_preparation(rows)
-    data = prep.transform(rows).selectExpr("id", "features", "CAST(ups AS DOUBLE) AS label")
-    model = bt.regressor({"maxIter": 6, "maxDepth": 3}, 0).fit(data)
-    full = {r["id"]: r["prediction"] for r in model.transform(data).collect()}
-    mine = {r["id"]: r["prediction"] for r in bt.predict_rounds(model, data, 6).collect()}
-    assert mine.keys() == full.keys()
-    assert all(abs(mine[k] - full[k]) < 1e-9 for k in full)
+    assert fit.best_mae == min(fit.curve) == fit.curve[fit.best_round - 1]
+    oof = sorted(fit.held_out.collect(), key=lambda r: r["id"])
+    truth = sorted(labelled.where("fold = 0").select("id", "ups").collect(), key=lambda r: r["id"])
+    assert [r["id"] for r in oof] == [r["id"] for r in truth]
+    assert all(np.isfinite(r["oof"]) for r in oof)
+    held_mae = np.mean([abs(r["oof"] - t["ups"]) for r, t in zip(oof, truth)])
+    assert held_mae == pytest.approx(fit.best_mae, rel=1e-9)
+    scored = fit.scored.collect()
+    assert len(scored) == rows.where("ups IS NULL").count()
+    assert all(np.isfinite(r["prediction"]) for r in scored)
+
+
+def test_boosting_repeats_with_equal_seed(spark, small_dir):
+    rows = P.model_rows(spark, small_dir)
+    labelled = shuffled_folds(rows.where("ups IS NOT NULL"), "id", 420)
+    params = {"maxIter": 5, "stepSize": 0.2, "maxDepth": 3, "subsamplingRate": 0.8}
+    a = bt.fit_fold(labelled, None, 1, 7, params, patience=10)
+    b = bt.fit_fold(labelled, None, 1, 7, params, patience=10)
+    assert a.curve == b.curve
+    assert sorted(tuple(r) for r in a.held_out.collect()) == sorted(tuple(r) for r in b.held_out.collect())
 
 
 def test_tune_params_small_space(spark, small_dir):

@@ -7,18 +7,15 @@ fingerprint of the input files and the k-means settings; later jobs over the sam
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import kmeans as km
 from threadlens.operators import vectors as vx
-from threadlens.plans.common import reduced_comments
-from threadlens.session import checkpoint_root, scratch_path
-from threadlens.sources.tables import read_comment_embeddings, read_comments, table_path
+from threadlens.plans.common import reduced_comments, saved_result_path
+from threadlens.session import path_exists, scratch_path
+from threadlens.sources.tables import read_comment_embeddings, read_comments
 
 K = 10
 RESTARTS = 20
@@ -60,36 +57,19 @@ def embed_comments(spark: SparkSession, data_dir: str, vector_dir: str | None =
     """
     vector_dir = vector_dir or scratch_path(spark, "vectors")
     saved = read_comment_embeddings(spark, data_dir)
-    if os.path.isdir(vector_dir.replace("file:", "")) or vector_dir.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        try:
-            saved = saved.unionByName(spark.read.parquet(vector_dir).select("name", "embedding"))
-        except Exception:
-            pass
+    if path_exists(spark, vector_dir):
+        saved = saved.unionByName(spark.read.parquet(vector_dir).select("name", "embedding"))
     pending = vx.pending_texts(reduced_comments(spark, data_dir), saved)
     batch = vx.append_vectors(vx.encode_texts(pending, make_encoder), vector_dir)
     return spark.read.parquet(batch)
 
 
-def _fingerprint(data_dir: str, *params) -> str:
-    parts = [repr(params)]
-    for table in ("comments", "comment_embeddings"):
-        path = table_path(data_dir, table)
-        try:
-            st = os.stat(path)
-            parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(path)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def fitted_centres(spark: SparkSession, data_dir: str, k: int = K, restarts: int = RESTARTS,
                    max_iter: int = MAX_ITER, seed: int = 0) -> np.ndarray:
     """Centres of the best k-means restart over the valid vectors, loaded when already saved."""
-    store = f"{checkpoint_root(spark).rstrip('/')}/threadlens/kmeans-{_fingerprint(data_dir, k, restarts, max_iter, seed)}"
-    try:
+    store = saved_result_path(spark, "kmeans", data_dir, ("comments", "comment_embeddings"), k, restarts, max_iter, seed)
+    if path_exists(spark, f"{store}/_SUCCESS"):
         return km.read_centres(spark.read.parquet(store))
-    except Exception:
-        pass
     result = km.fit_kmeans(valid_vectors(spark, data_dir), k, restarts, max_iter, seed)
     km.centres_frame(spark, result.centres).write.mode("overwrite").parquet(store)
     return result.centres

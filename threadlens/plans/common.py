@@ -2,14 +2,42 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.dedup import reduce_per_name
-from threadlens.session import cut_lineage
-from threadlens.sources.tables import read_comments
+from threadlens.session import checkpoint_root, cut_lineage
+from threadlens.sources.tables import read_comments, table_path
 
 
 def reduced_comments(spark: SparkSession, data_dir: str, materialise: bool = False) -> DataFrame:
     """One row per comment name.  ``materialise`` checkpoints it for jobs that read it many times."""
     reduced = reduce_per_name(read_comments(spark, data_dir))
     return cut_lineage(reduced) if materialise else reduced
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *params) -> str:
+    """A short hash of the input tables' size and modification time plus ``params``.
+
+    Saved models and tables are stored under it, so a changed input or setting is never
+    answered from an old result.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [repr(params)]
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            parts.append(f"{fs.makeQualified(path).toString()}:{summary.getLength()}:"
+                         f"{fs.getFileStatus(path).getModificationTime()}")
+        else:
+            parts.append(str(path))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def saved_result_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...], *params) -> str:
+    """Where a saved model or table of ``kind`` for this input and these settings lives."""
+    return f"{checkpoint_root(spark).rstrip('/')}/threadlens/{kind}-{input_fingerprint(spark, data_dir, tables, *params)}"

@@ -9,9 +9,7 @@ points) train it once.
 
 from __future__ import annotations
 
-import hashlib
 import math
-import os
 import random
 
 import numpy as np
@@ -26,38 +24,25 @@ from threadlens.operators.dedup import reduce_per_key
 from threadlens.operators.folds import contiguous_folds, shuffled_folds
 from threadlens.operators.text_stats import stop_word_list
 from threadlens.plans.clusters import fitted_centres, valid_vectors
-from threadlens.plans.common import reduced_comments
+from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.threads import with_depth
-from threadlens.session import checkpoint_root, cut_lineage, scratch_path
-from threadlens.sources.tables import read_stop_words, table_path
+from threadlens.session import cut_lineage, path_exists, scratch_path
+from threadlens.sources.tables import read_stop_words
 
 SEEDS = (0, 1)
 FOLDS = 5
 FOLD_SEED = 420
 
 
-def _fingerprint(data_dir: str, *params) -> str:
-    parts = [repr(params)]
-    for table in ("comments", "comment_embeddings", "stop_words"):
-        path = table_path(data_dir, table)
-        try:
-            st = os.stat(path)
-            parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(path)
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+INPUTS = ("comments", "comment_embeddings", "stop_words")
 
 
 def _store(spark: SparkSession, kind: str, data_dir: str, *params) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/threadlens/{kind}-{_fingerprint(data_dir, *params)}"
+    return saved_result_path(spark, kind, data_dir, INPUTS, *params)
 
 
 def _saved(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.parquet(path)
-    return None
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else None
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and skew-join
 # splitting), UTC session time (time features never depend on the session zone anyway),
-# Arrow for pandas exchange, and no web UI.
+# Arrow for pandas exchange, no web UI, and a driver heap for local runs (it only takes
+# effect when the session starts the JVM).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -99,3 +101,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("threadlens", os.path.relpath(full, root)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself in this run (staging output)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

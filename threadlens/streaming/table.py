@@ -16,25 +16,12 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.time import utc_day
 from threadlens.operators.dedup import reduce_per_name
+from threadlens.session import path_exists, remove_own_path
 from threadlens.sources.tables import COMMENT_COLUMNS
 
 DAY = "day"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging output)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 class CommentTable:
     """Upsert-by-name comment table at ``path``."""
 
@@ -46,7 +33,7 @@ class CommentTable:
         return self.spark.read.parquet(self.path).select(*COMMENT_COLUMNS)
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: a row replaces the stored row of its name when it ranks higher."""
@@ -71,4 +58,4 @@ class CommentTable:
         merged.write.partitionBy(DAY).parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path))
-        _remove_own(spark, staging)
+        remove_own_path(spark, staging)
