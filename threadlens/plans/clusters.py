@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import kmeans as km
 from threadlens.operators import vectors as vx
 from threadlens.plans.common import reduced_comments, saved_result_path
-from threadlens.session import path_exists, scratch_path
+from threadlens.session import glob_exists, path_exists, scratch_path
 from threadlens.sources.tables import read_comment_embeddings, read_comments
 
 K = 10
@@ -57,7 +57,7 @@ def embed_comments(spark: SparkSession, data_dir: str, vector_dir: str | None =
     """
     vector_dir = vector_dir or scratch_path(spark, "vectors")
     saved = read_comment_embeddings(spark, data_dir)
-    if path_exists(spark, vector_dir):
+    if glob_exists(spark, f"{vector_dir.rstrip('/')}/batch=*/_SUCCESS"):
         saved = saved.unionByName(spark.read.parquet(vector_dir).select("name", "embedding"))
     pending = vx.pending_texts(reduced_comments(spark, data_dir), saved)
     batch = vx.append_vectors(vx.encode_texts(pending, make_encoder), vector_dir)

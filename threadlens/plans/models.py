@@ -27,7 +27,7 @@ from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.threads import with_depth
 from threadlens.session import cut_lineage, path_exists, scratch_path
-from threadlens.sources.tables import read_stop_words
+from threadlens.sources.tables import read_comments, read_stop_words
 
 SEEDS = (0, 1)
 FOLDS = 5
@@ -59,9 +59,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows reduced to one per ``id`` (the preferred version of the raw rows)."""
-    winners = reduce_per_key(reduced_comments(spark, data_dir), "id").select("name")
-    return build_feature_table(spark, data_dir).join(winners, "name", "left_semi")
+    """Feature rows reduced to one per ``id``: the row of the preferred raw version of each id.
+
+    Features are built per name; an id whose preferred raw row lost its name to another id's
+    version has no feature row and is left out.
+    """
+    winners = reduce_per_key(read_comments(spark, data_dir), "id").select("name", "id")
+    return build_feature_table(spark, data_dir).join(winners, ["name", "id"], "left_semi")
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
     """Five contiguous folds over labelled ids in ascending order."""
-    rows = reduce_per_key(reduced_comments(spark, data_dir), "id").where(F.col("ups").isNotNull()).select("id")
+    rows = reduce_per_key(read_comments(spark, data_dir), "id").where(F.col("ups").isNotNull()).select("id")
     return contiguous_folds(rows, ["id"], k)
 
 
