@@ -1,8 +1,8 @@
 """Embedding and clustering jobs: vector intake, resumable encoding, k-means, cluster reports.
 
-Fitted centres are saved as a small table in the shared checkpoint folder, keyed by a
-fingerprint of the input files and the k-means settings; later jobs over the same input
-(assignment, profiles, feature table) load them instead of refitting.
+Fitted centres are saved as a small table in the shared results folder, keyed by a
+fingerprint of the input files, the k-means settings and the code; later jobs over the same
+input (assignment, profiles, feature table) load them instead of refitting.
 """
 
 from __future__ import annotations

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.dedup import reduce_per_name
-from threadlens.session import checkpoint_root, cut_lineage
+from threadlens.session import cut_lineage, results_root
 from threadlens.sources.tables import read_comments, table_path
 
 
@@ -38,6 +39,25 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def code_fingerprint() -> str:
+    """A hash of this package's source, so results saved by other code are never reused."""
+    global _CODE_KEY
+    if _CODE_KEY is None:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        digest.update(f.encode() + fh.read())
+        _CODE_KEY = digest.hexdigest()[:16]
+    return _CODE_KEY
+
+
+_CODE_KEY: str | None = None
+
+
 def saved_result_path(spark: SparkSession, kind: str, data_dir: str, tables: tuple[str, ...], *params) -> str:
     """Where a saved model or table of ``kind`` for this input and these settings lives."""
-    return f"{checkpoint_root(spark).rstrip('/')}/threadlens/{kind}-{input_fingerprint(spark, data_dir, tables, *params)}"
+    key = input_fingerprint(spark, data_dir, tables, code_fingerprint(), *params)
+    return f"{results_root(spark)}/{kind}-{key}"

@@ -2,7 +2,7 @@
 parameter search, early-stopped ensemble, out-of-fold and final predictions.
 
 Expensive results (the feature table, the ensemble run, the comparison scores) are saved in
-the shared checkpoint folder under a fingerprint of the input files and settings, so the
+the shared results folder under a fingerprint of the input files, settings and code, so the
 jobs that report different views of one run (predictions, out-of-fold scores, stopping
 points) train it once.
 """

@@ -123,3 +123,15 @@ def glob_exists(spark: SparkSession, pattern: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(pattern)
     found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
     return found is not None and len(found) > 0
+
+
+def results_root(spark: SparkSession) -> str:
+    """Shared folder for saved models and tables that later applications may reuse.
+
+    Spark keeps each application's checkpoints in a fresh sub-folder of
+    ``spark.checkpoint.dir``; saved results live beside those sub-folders instead, under
+    ``threadlens-results``.
+    """
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark)).getParent()
+    return f"{parent.toString().rstrip('/')}/threadlens-results"
