@@ -145,3 +145,20 @@ def pos_ratios(df: DataFrame, pos_lexicon: DataFrame, body: str = "body") -> Dat
         ratio[f"{kind}_vs_length"] = tx.safe_ratio(F.col(kind), F.col("_chars"), default=None)
         ratio[f"{kind}_vs_words"] = tx.safe_ratio(F.col(kind), F.col("_words"), default=None)
     return joined.select("name", *[ratio[c].alias(c) for c in POS_RATIOS])
+
+
+def add_text_features(df: DataFrame, stop_words: list[str], body: str = "body",
+                      sentiment_lexicon: DataFrame | None = None,
+                      pos_lexicon: DataFrame | None = None) -> DataFrame:
+    """``df`` plus the nineteen statistics, with ``body`` replaced by the cleaned text.
+
+    Sentiment (``polarity``, ``subjectivity``) and the six part-of-speech ratios are
+    added when their lexicons are given.
+    """
+    out = text_statistics(df, stop_words, body=body, keep_text=True)
+    if sentiment_lexicon is not None:
+        scores = sentiment_scores(df, sentiment_lexicon, body).drop("matched")
+        out = out.join(scores, "name", "left")
+    if pos_lexicon is not None:
+        out = out.join(pos_ratios(df, pos_lexicon, body), "name", "left")
+    return out.withColumn(body, F.col("_s")).drop("_s")

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from threadlens.functions import time as tfn
 from threadlens.functions.text import blank_deleted
 from threadlens.operators.joins import lookup_join
+from threadlens.operators.trees import tree_metrics
+from threadlens.sources.tables import COMMENT_COLUMNS
 
 SENTINEL_AUTHORS = ["[deleted]", "AutoModerator"]
+THREAD_FEATURES = ["parent_ups", "time_since_parent", "is_root", "depth", "weekday", "hour",
+                   "num_comments", "deleted", "author_count", "parent_id_count"]
 
 
 def is_root(df: DataFrame) -> DataFrame:
@@ -128,3 +132,29 @@ def author_count(df: DataFrame) -> DataFrame:
 
 def parent_id_count(df: DataFrame) -> DataFrame:
     return attach_key_count(df, "parent_id", "parent_id_count")
+
+
+def with_depth(df: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
+    """Attach ``depth`` and ``rooted`` from the reply-tree metrics (keyed by name)."""
+    metrics = metrics if metrics is not None else tree_metrics(df)
+    depths = metrics.where("is_comment").select(F.col("node").alias("name"), "depth", "rooted")
+    return df.join(depths, "name", "left")
+
+
+def add_thread_features(reduced: DataFrame, time_zone: str = "UTC",
+                        metrics: DataFrame | None = None) -> DataFrame:
+    """The reduced comments plus the ten thread columns.
+
+    The body is blanked ('' for NULL or '[deleted]') as a side effect, as the deletion
+    flag requires; missing depths become 0.
+    """
+    df = parent_lookup(reduced).drop("parent_created_utc", "parent_found")
+    df = is_root(df)
+    df = with_depth(df, metrics).drop("rooted").fillna({"depth": 0})
+    df = impute_parent_features(df)
+    df = time_parts(df, time_zone)
+    df = num_comments(df)
+    df = flag_deleted(df).withColumn("body", F.col("body_clean")).drop("body_clean")
+    df = author_count(df)
+    df = parent_id_count(df)
+    return df.select(*COMMENT_COLUMNS, *THREAD_FEATURES)

@@ -13,6 +13,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +23,10 @@ from threadlens.operators import features as ft
 from threadlens.operators import threads as th
 from threadlens.operators.dedup import reduce_per_key
 from threadlens.operators.folds import contiguous_folds, shuffled_folds
-from threadlens.operators.text_stats import stop_word_list
+from threadlens.operators.text_stats import stop_word_list, text_statistics
+from threadlens.operators.threads import with_depth
 from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
-from threadlens.plans.threads import with_depth
 from threadlens.session import cut_lineage, path_exists, scratch_path
 from threadlens.sources.tables import read_comments, read_stop_words
 
@@ -81,7 +82,6 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         filled = F.coalesce(F.col(c).cast("double"), F.lit(prep.fill[c]))
         indicators += [(filled == F.lit(float(v))).cast("double").alias(f"_o_{c}_{i}")
                        for i, v in enumerate(prep.levels[c])]
-    from pyspark.ml.feature import VectorAssembler
     wide = rows.select("id", "ups", *cols, *indicators)
     names = [c for c in wide.columns if c.startswith("_n_") or c.startswith("_o_")]
     return VectorAssembler(inputCols=names, outputCol="features").transform(wide).select("id", "ups", "features")
@@ -91,7 +91,6 @@ def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and one-hot positions of the categorical thread and text flags, fitted on labelled rows."""
     df = reduced_comments(spark, data_dir)
     df = th.time_parts(th.flag_deleted(th.is_root(df)))
-    from threadlens.operators.text_stats import text_statistics
     df = text_statistics(df).withColumn("author_is_moderator",
                                         F.coalesce((F.col("author") == "AutoModerator").cast("int"), F.lit(0)))
     features = ["is_root", "weekday", "deleted", "contains_url", "contains_html", "author_is_moderator"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions import time as tfn
@@ -65,7 +65,6 @@ def thread_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     df = rp.attach_group_min(reduced_comments(spark, data_dir), "link_id", "created_utc", "_t0")
     hours = (df.withColumn("age_hour", F.floor((F.col("created_utc") - F.col("_t0")) / 3600).cast("bigint"))
              .groupBy("link_id", "age_hour").agg(F.count(F.lit(1)).alias("new_comments")))
-    from pyspark.sql import Window
     running = Window.partitionBy("link_id").orderBy("age_hour").rowsBetween(Window.unboundedPreceding, 0)
     return hours.withColumn("cumulative", F.sum("new_comments").over(running))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions import text as tx
 from threadlens.operators import text_stats as ts
+from threadlens.operators.text_stats import add_text_features
 from threadlens.plans.common import reduced_comments
 from threadlens.sources.tables import COMMENT_COLUMNS, read_pos_lexicon, read_sentiment_lexicon, read_stop_words
 
@@ -63,23 +64,6 @@ def pos_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.pos_ratios(reduced_comments(spark, data_dir), read_pos_lexicon(spark, data_dir))
 
 
-def add_text_features(df: DataFrame, stop_words: list[str], body: str = "body",
-                      sentiment_lexicon: DataFrame | None = None,
-                      pos_lexicon: DataFrame | None = None) -> DataFrame:
-    """``df`` plus the nineteen statistics, with ``body`` replaced by the cleaned text.
-
-    Sentiment (``polarity``, ``subjectivity``) and the six part-of-speech ratios are
-    added when their lexicons are given.
-    """
-    out = ts.text_statistics(df, stop_words, body=body, keep_text=True)
-    if sentiment_lexicon is not None:
-        scores = ts.sentiment_scores(df, sentiment_lexicon, body).drop("matched")
-        out = out.join(scores, "name", "left")
-    if pos_lexicon is not None:
-        out = out.join(ts.pos_ratios(df, pos_lexicon, body), "name", "left")
-    return out.withColumn(body, F.col("_s")).drop("_s")
-
-
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with its cleaned text and nineteen text statistics."""
     stops = ts.stop_word_list(read_stop_words(spark, data_dir))

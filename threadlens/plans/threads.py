@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import threads as th
+from threadlens.operators.threads import THREAD_FEATURES, add_thread_features, with_depth
 from threadlens.operators.dedup import duplicate_report
 from threadlens.operators.trees import tree_metrics
 from threadlens.plans.common import reduced_comments
 from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
 from threadlens.sources.tables import COMMENT_COLUMNS, read_comments
 
-THREAD_FEATURES = ["parent_ups", "time_since_parent", "is_root", "depth", "weekday", "hour",
-                   "num_comments", "deleted", "author_count", "parent_id_count"]
-
-
 def dedup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export reduced to one current row per comment name, all ten columns."""
     return reduced_comments(spark, data_dir).select(*COMMENT_COLUMNS)
@@ -29,13 +26,6 @@ def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_report(read_comments(spark, data_dir))
 
 
-def with_depth(df: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
-    """Attach ``depth`` and ``rooted`` from the reply-tree metrics (keyed by name)."""
-    metrics = metrics if metrics is not None else tree_metrics(df)
-    depths = metrics.where("is_comment").select(F.col("node").alias("name"), "depth", "rooted")
-    return df.join(depths, "name", "left")
-
-
 def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply depth of each comment, 0 for roots and for chains cut off from any root."""
     reduced = reduced_comments(spark, data_dir, materialise=True)
@@ -94,25 +84,6 @@ def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("ups").isNotNull(), F.lit("train")).otherwise(F.lit("predict")).alias("split"))
 
 
-def add_thread_features(reduced: DataFrame, time_zone: str = "UTC",
-                        metrics: DataFrame | None = None) -> DataFrame:
-    """The reduced comments plus the ten thread columns.
-
-    The body is blanked ('' for NULL or '[deleted]') as a side effect, as the deletion
-    flag requires; missing depths become 0.
-    """
-    df = th.parent_lookup(reduced).drop("parent_created_utc", "parent_found")
-    df = th.is_root(df)
-    df = with_depth(df, metrics).drop("rooted").fillna({"depth": 0})
-    df = th.impute_parent_features(df)
-    df = th.time_parts(df, time_zone)
-    df = th.num_comments(df)
-    df = th.flag_deleted(df).withColumn("body", F.col("body_clean")).drop("body_clean")
-    df = th.author_count(df)
-    df = th.parent_id_count(df)
-    return df.select(*COMMENT_COLUMNS, *THREAD_FEATURES)
-
-
 def thread_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with its ten thread features."""
     return add_thread_features(reduced_comments(spark, data_dir, materialise=True))
