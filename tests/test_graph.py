@@ -67,9 +67,13 @@ def test_batched_voterank_equals_brute_force(spark, seed):
         dst = rng.choice(hubs) if rng.random() < 0.5 else rng.choice(names)
         edges.add((src, dst))
     edges = sorted(edges)
+    want = brute_voterank(edges, 40)
     for batch in (2, 128):
         got = voterank(_edge_frame(spark, edges), number=40, candidates=batch)
-        assert got == brute_voterank(edges, 40), (seed, batch)
+        assert got == want, (seed, batch)
+    if seed == 0:
+        # A tiny cap on what may reach the driver forces the batch to shrink.
+        assert voterank(_edge_frame(spark, edges), number=40, candidates=64, max_entries=6) == want
 
 
 def test_voterank_on_author_graph(spark, small_dir):

@@ -10,8 +10,8 @@ One Spark job per election would be slow, so each Spark round scores every node,
 the best ``candidates`` nodes and the edges among what they touch, and elects on the driver
 for as long as the leader provably beats every node outside the batch: scores only fall,
 so an outside node never exceeds its score at the start of the round.  What reaches the
-driver is bounded by the candidate count and a row cap (the batch shrinks when the cap
-would be passed, down to one candidate, which is always exact).
+driver is bounded: its size is counted on Spark first, and the batch halves while it would
+exceed ``max_entries`` (down to one candidate, which is always exact).
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def _abilities(edges: DataFrame, elected: list[str], v: int, e: int) -> DataFram
                     .cast("bigint").alias("ability")))
 
 
-def voterank(edges: DataFrame, number: int = 1000, candidates: int = 128,
-             max_rows: int = 200_000) -> list[str]:
+def voterank(edges: DataFrame, number: int = 1000, candidates: int = 512,
+             max_entries: int = 2_000_000) -> list[str]:
     """Elected node names in election order, at most ``number``.
 
     ``edges`` has columns ``src`` and ``dst``; repeated pairs count once.
@@ -70,10 +70,11 @@ def voterank(edges: DataFrame, number: int = 1000, candidates: int = 128,
                   .agg(F.collect_list("src").alias("srcs"))
                   .where((F.size("srcs") >= 2) | F.col("node").isin(cands))
                   .join(ability, "node"))
-        rows = shared.limit(max_rows + 1).collect()
-        if len(rows) > max_rows and batch > 1:
+        size = shared.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("srcs")).alias("entries")).first()
+        if (size["rows"] + (size["entries"] or 0)) > max_entries and batch > 1:
             batch = max(1, batch // 2)
             continue
+        rows = shared.collect()
         new, finished = _elect_batch(top[:batch], rows, outside, v, limit - len(elected))
         elected.extend(new)
         if finished:
