@@ -130,3 +130,28 @@ def test_tune_params_small_space(spark, small_dir):
     assert best["is_best"]
     for r in out:
         assert 2 <= r["n_trees"] <= 4 and 0.05 <= r["learning_rate"] <= 0.3 and r["mean_mae"] >= 0
+
+
+def test_ensemble_outputs(spark, small_dir):
+    params = {"maxIter": 4, "stepSize": 0.3, "maxDepth": 3, "subsamplingRate": 0.97,
+              "featureSubsetStrategy": "0.82", "minInstancesPerNode": 20}
+    path = P.ensemble_run(spark, small_dir, params=params, patience=2)
+    rows = P.model_rows(spark, small_dir)
+    unlabelled = {r["id"] for r in rows.where("ups IS NULL").select("id").collect()}
+    labelled = {r["id"] for r in rows.where("ups IS NOT NULL").select("id").collect()}
+    preds = spark.read.parquet(f"{path}/predictions").collect()
+    assert {r["id"] for r in preds} == unlabelled
+    assert all(np.isfinite(r["predicted"]) for r in preds)
+    oof = spark.read.parquet(f"{path}/oof").collect()
+    by_id = {}
+    for r in oof:
+        by_id.setdefault(r["id"], {})[r["seed"]] = r["fold"]
+    assert set(by_id) == labelled
+    assert all(set(v) == {0, 1} and len(set(v.values())) == 1 for v in by_id.values())
+    sizes = [sum(1 for v in by_id.values() if v[0] == f) for f in range(5)]
+    assert max(sizes) - min(sizes) <= 1
+    stops = spark.read.parquet(f"{path}/early_stopping").collect()
+    assert len(stops) == 10
+    assert all(r["rounds_run"] == min(4, r["best_round"] + 2) for r in stops)
+    header = spark.read.text(f"{path}/predictions_csv").first()[0]
+    assert header == "id,predicted"

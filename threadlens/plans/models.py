@@ -150,15 +150,22 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"))
 
 
-def ensemble_run(spark: SparkSession, data_dir: str, parallelism: int = 10) -> str:
-    """Train the seed x fold ensemble once; returns the folder holding its outputs."""
-    path = _store(spark, "ensemble", data_dir, bt.CHOSEN, SEEDS, FOLDS, FOLD_SEED, bt.PATIENCE)
+def ensemble_run(spark: SparkSession, data_dir: str, parallelism: int = 10, params: dict = bt.CHOSEN,
+                 patience: int = bt.PATIENCE) -> str:
+    """Train the seed x fold ensemble once; returns the folder holding its outputs.
+
+    Outputs: ``early_stopping`` (seed, fold, best_round, rounds_run, best_mae), ``oof``
+    (id, seed, fold, oof), ``predictions`` (id, predicted) and ``predictions_csv`` (with
+    header id,predicted).
+    """
+    path = _store(spark, "ensemble", data_dir, params, SEEDS, FOLDS, FOLD_SEED, patience)
     if _saved(spark, f"{path}/predictions") is not None:
         return path
     rows = model_rows(spark, data_dir)
     labelled = cut_lineage(shuffled_folds(rows.where(F.col("ups").isNotNull()), "id", FOLD_SEED, FOLDS))
     to_predict = cut_lineage(rows.where(F.col("ups").isNull()))
-    tasks = [(lambda s=s, k=k: bt.fit_fold(labelled, to_predict, k, s)) for s in SEEDS for k in range(FOLDS)]
+    tasks = [(lambda s=s, k=k: bt.fit_fold(labelled, to_predict, k, s, params, patience))
+             for s in SEEDS for k in range(FOLDS)]
     fits = bt.run_parallel(tasks, parallelism)
     stops = [(f.seed, f.fold, f.best_round, f.rounds_run, float(f.best_mae)) for f in fits]
     spark.createDataFrame(stops, "seed int, fold int, best_round int, rounds_run int, best_mae double") \
