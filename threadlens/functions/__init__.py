@@ -1 +1 @@
-"""functions"""
+"""Column expressions for comment text and timestamps, evaluated inside the JVM."""
