@@ -1,20 +1,25 @@
 """Restartable streaming jobs over comment files arriving in a folder.
 
 Every job reads Parquet files with the declared comment schema, keeps its progress in a
-checkpoint folder and writes its result through ``foreachBatch``.  Results are upserts
-keyed by the micro-batch id or by a key whose merge is idempotent, so a micro-batch that
-is replayed after a failure changes nothing.  No watermark is set: rows of any age count.
+checkpoint folder and writes its result through ``foreachBatch``.  Results are idempotent
+upserts by key (or files named by the micro-batch id), so a micro-batch that is replayed
+after a failure changes nothing.  No watermark is set: rows of any age count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadlens.session import path_exists, remove_own_path
 from threadlens.sources.tables import COMMENT_COLUMNS, COMMENTS_SCHEMA
 from threadlens.streaming.table import CommentTable
 
+BUCKET = "_bucket"
+
 
 def comment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(COMMENTS_SCHEMA)
@@ -50,39 +55,39 @@ def start_comment_ingest(spark: SparkSession, source_dir: str, table_dir: str, c
 
 
 class KeyedResult:
-    """A small result table replaced key by key: each micro-batch's updated rows win.
+    """A result table replaced key by key: each micro-batch's updated rows win.
 
-    Every batch writes a new snapshot folder named by its batch id, so a replayed batch
-    rewrites the same snapshot.
+    Rows are stored partitioned by a hash bucket of the key; a micro-batch rewrites only
+    the buckets its updates touch (through a staging folder and dynamic partition
+    overwrite).  Replacing a key's row by its latest value is idempotent, so a replayed
+    micro-batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
-
-    def _snapshots(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        ids = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                ids.append(int(name[2:]))
-        return sorted(ids)
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), keys, buckets
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame | None:
-        snaps = self._snapshots()
-        return self.spark.read.parquet(f"{self.path}/v={snaps[-1]}") if snaps else None
+        return self.spark.read.parquet(self.path).drop(BUCKET) if self.exists() else None
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        previous = [s for s in self._snapshots() if s < batch_id]
-        merged = updates
-        if previous:
-            old = self.spark.read.parquet(f"{self.path}/v={previous[-1]}")
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        bucketed = updates.withColumn(
+            BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
+        if not self.exists():
+            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            return
+        touched = [r[BUCKET] for r in bucketed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
+        merged = old.join(bucketed.select(*self.keys), self.keys, "left_anti").unionByName(bucketed)
+        staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        merged.write.partitionBy(BUCKET).parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        remove_own_path(self.spark, staging)
 
 
 def start_author_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
