@@ -98,3 +98,23 @@ def test_cluster_comments_covers_every_name(spark, sf_dir):
     valid = {r["name"] for r in P.valid_vectors(spark, sf_dir).collect()}
     for r in rows:
         assert (r["cluster"] is None) == (r["name"] not in valid)
+
+
+def test_cluster_profile_brute_force(spark, sf_dir):
+    from threadlens.plans.threads import dedup_comments
+    assigned = {r["name"]: r["cluster"] for r in P.kmeans_assign(spark, sf_dir).collect()}
+    rows = [r for r in dedup_comments(spark, sf_dir).select("name", "ups", "subreddit").collect()
+            if r["name"] in assigned]
+    got = {r["cluster"]: r for r in P.cluster_profile(spark, sf_dir).collect()}
+    assert set(got) == set(assigned.values())
+    for c, r in got.items():
+        mine = [x for x in rows if assigned[x["name"]] == c]
+        scored = [x["ups"] for x in mine if x["ups"] is not None]
+        counts = {}
+        for x in mine:
+            counts[x["subreddit"]] = counts.get(x["subreddit"], 0) + 1
+        top = min(counts, key=lambda s: (-counts[s], s))
+        assert r["comments"] == len(mine) and r["labelled"] == len(scored)
+        assert r["mean_ups"] == (pytest.approx(sum(scored) / len(scored)) if scored else None)
+        assert r["top_subreddit"] == top
+        assert r["top_share"] == pytest.approx(counts[top] / len(mine))
