@@ -118,3 +118,13 @@ def test_cluster_profile_brute_force(spark, sf_dir):
         assert r["mean_ups"] == (pytest.approx(sum(scored) / len(scored)) if scored else None)
         assert r["top_subreddit"] == top
         assert r["top_share"] == pytest.approx(counts[top] / len(mine))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_vector_jobs_match_sql(spark, request, folder):
+    from sqlcheck import assert_matches_sql
+    data_dir = request.getfixturevalue(folder)
+    tables = ("comments", "comment_embeddings")
+    assert_matches_sql(P.pending_embeddings(spark, data_dir), data_dir, P.PENDING_EMBEDDINGS_SQL, tables)
+    out = tempfile.mkdtemp(prefix="ingest-sql-")
+    assert_matches_sql(P.ingest_embeddings(spark, data_dir, out), data_dir, P.INGEST_EMBEDDINGS_SQL, tables)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadlens.operators import kmeans as km
 from threadlens.operators import vectors as vx
 from threadlens.plans.common import reduced_comments, saved_result_path
+from threadlens.plans.reference_sql import REDUCED_COMMENTS_CTE, with_ctes
 from threadlens.session import glob_exists, path_exists, scratch_path
 from threadlens.sources.tables import read_comment_embeddings, read_comments
 
@@ -120,3 +121,20 @@ def cluster_comments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     km.centres_frame(spark, centres).write.mode("overwrite").parquet(f"{out_dir}/centres")
     assigned = km.assign_nearest(spark.read.parquet(f"{out_dir}/vectors"), centres)
     return comment_names(spark, data_dir).join(assigned, "name", "left")
+
+
+# Reference SQL (DuckDB) for the vector jobs.
+_VALID_VECTOR = ("embedding IS NOT NULL AND len(embedding) = 24 AND "
+                 "list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))")
+
+INGEST_EMBEDDINGS_SQL = f"""
+SELECT name, min(embedding) AS embedding FROM comment_embeddings
+WHERE {_VALID_VECTOR} AND name IN (SELECT name FROM comments)
+GROUP BY name"""
+
+PENDING_EMBEDDINGS_SQL = with_ctes(REDUCED_COMMENTS_CTE, f"""
+status AS (SELECT name, max(CAST({_VALID_VECTOR} AS INT)) AS valid FROM comment_embeddings GROUP BY name)""", body="""
+SELECT r.name, CASE WHEN r.body IS NULL OR r.body = '[deleted]' THEN '' ELSE r.body END AS text,
+       CASE WHEN s.valid IS NULL THEN 'absent' ELSE 'invalid' END AS reason
+FROM reduced r LEFT JOIN status s USING (name)
+WHERE coalesce(s.valid, 0) = 0""")
