@@ -19,6 +19,7 @@ CASES = [
     (P.author_activity, P.AUTHOR_ACTIVITY_SQL),
     (P.link_popularity, P.LINK_POPULARITY_SQL),
     (P.subtree_sizes, P.SUBTREE_SIZES_SQL),
+    (P.comment_graph_features, P.COMMENT_GRAPH_FEATURES_SQL),
 ]
 
 

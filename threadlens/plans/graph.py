@@ -158,3 +158,33 @@ SELECT n.node,
        CAST((SELECT count(DISTINCT src) FROM reach WHERE dst = n.node) AS BIGINT) AS n_ancestors,
        CAST((SELECT count(DISTINCT dst) FROM reach WHERE src = n.node) AS BIGINT) AS n_descendants
 FROM nodes n""")
+
+COMMENT_GRAPH_FEATURES_SQL = with_ctes(REDUCED_COMMENTS_CTE, """
+edges AS (SELECT name AS src, parent_id AS dst FROM reduced WHERE name <> parent_id),
+reach AS (
+  SELECT src, dst FROM edges
+  UNION ALL
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst
+),
+nodes AS (
+  SELECT name AS node FROM reduced
+  UNION ALL
+  SELECT DISTINCT parent_id FROM reduced WHERE parent_id NOT IN (SELECT name FROM reduced)
+),
+indeg AS (SELECT parent_id AS node, count(*) AS in_degree FROM reduced GROUP BY 1),
+v AS (SELECT count(*) AS v FROM nodes),
+anc AS (SELECT dst AS node, count(DISTINCT src) AS n FROM reach GROUP BY 1),
+des AS (SELECT src AS node, count(DISTINCT dst) AS n FROM reach GROUP BY 1),
+links AS (SELECT link_id, count(*) AS link_popularity FROM reduced GROUP BY 1)""", body="""
+SELECT r.name,
+       CAST(coalesce(anc.n, 0) AS BIGINT) AS n_ancestors,
+       CAST(coalesce(des.n, 0) AS BIGINT) AS n_descendants,
+       CASE WHEN v = 1 THEN 1.0 ELSE (coalesce(i.in_degree, 0) + 1) / (v - 1) END AS com_degree_centrality,
+       CASE WHEN v = 1 THEN 1.0 ELSE 1 / (v - 1) END AS com_out_degree_centrality,
+       CASE WHEN v = 1 THEN 1.0 ELSE coalesce(i.in_degree, 0) / (v - 1) END AS com_in_degree_centrality,
+       l.link_popularity
+FROM reduced r
+LEFT JOIN anc ON anc.node = r.name
+LEFT JOIN des ON des.node = r.name
+LEFT JOIN indeg i ON i.node = r.name
+JOIN links l USING (link_id), v""")
