@@ -21,6 +21,12 @@ def test_kfold_assign_matches_sql(spark, request, folder):
     assert_matches_sql(P.kfold_assign(spark, data_dir), data_dir, P.KFOLD_ASSIGN_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_scale_numeric_features_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(P.scale_numeric_features(spark, data_dir), data_dir, P.SCALE_NUMERIC_FEATURES_SQL)
+
+
 @pytest.mark.parametrize("n", [0, 1, 4, 5, 13, 101])
 def test_contiguous_folds_laws(spark, n):
     ids = [f"k{random.Random(n).randint(0, 10**9):010d}_{i}" for i in range(n)]

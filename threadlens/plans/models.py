@@ -27,6 +27,7 @@ from threadlens.operators.text_stats import stop_word_list, text_statistics
 from threadlens.operators.threads import with_depth
 from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
+from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
 from threadlens.session import cut_lineage, path_exists, scratch_path
 from threadlens.sources.tables import read_comments, read_stop_words
 
@@ -316,3 +317,31 @@ ranked AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos, count(*) OVER
 SELECT id, CAST(CASE WHEN pos < (n % 5) * (n // 5 + 1) THEN pos // (n // 5 + 1)
                      ELSE (n % 5) + (pos - (n % 5) * (n // 5 + 1)) // (n // 5) END AS INT) AS fold
 FROM ranked"""
+
+_SCALED = ["time_since_parent", "parent_ups", "depth", "hour", "num_comments", "author_count", "parent_id_count"]
+
+# Reference SQL (DuckDB): mean, population deviation and count of the scaled thread features.
+SCALE_NUMERIC_FEATURES_SQL = with_ctes(REDUCED_COMMENTS_CTE, DEPTH_CTE, PARENTS_CTE, """
+zeroed AS (
+  SELECT name, ups, author, parent_id, created_utc,
+         CASE WHEN parent_id = link_id THEN 0 ELSE time_since_parent END AS tsp,
+         CASE WHEN parent_id = link_id AND ups IS NOT NULL THEN 0 ELSE parent_ups END AS pu
+  FROM parents
+),
+mode_delay AS (SELECT tsp AS v FROM zeroed WHERE tsp IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+mode_ups AS (SELECT pu AS v FROM zeroed WHERE pu IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+feat AS (
+  SELECT z.ups,
+         coalesce(z.tsp, (SELECT v FROM mode_delay)) AS time_since_parent,
+         coalesce(z.pu, (SELECT v FROM mode_ups)) AS parent_ups,
+         d.depth,
+         hour(to_timestamp(z.created_utc) AT TIME ZONE 'UTC') AS hour,
+         CASE WHEN z.author IS NULL THEN NULL ELSE
+           row_number() OVER (PARTITION BY z.author ORDER BY z.created_utc, z.name) END AS num_comments,
+         CASE WHEN z.author IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY z.author) END AS author_count,
+         count(*) OVER (PARTITION BY z.parent_id) AS parent_id_count
+  FROM zeroed z JOIN depths d USING (name)
+),
+lab AS (SELECT * FROM feat WHERE ups IS NOT NULL)""", body="\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg(coalesce({c}, 0)) AS mean, stddev_pop(coalesce({c}, 0)) AS std, "
+    f"count(*) AS n FROM lab" for c in _SCALED))
