@@ -120,7 +120,7 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     hot = F.expr(f"""
         filter(transform(_suspects, m -> {_let("h", _hot_range("m.found"), """named_struct(
             'start', m.start + h.first - 1, 'stop', m.start + h.last,
-            'found', substring(m.found, h.first, h.last - h.first + 1))""")}), m -> m.stop > m.start)""")
+            'found', substring(m.found, h.first, h.last - h.first + 1))""")}), m -> m.stop - m.start >= {WINDOW})""")
     out = (out.withColumn("_assign", long_enough).withColumn("_suspects", suspects)
            .withColumn("_entropy", F.when(F.size("_suspects") > 0, hot).otherwise(F.expr(f"cast(array() as {_SPANS})"))))
     spans = F.expr("array_sort(concat(" + ", ".join(
