@@ -19,11 +19,11 @@ either.  Rows that share an id are never earlier than one another.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +38,18 @@ CHOICES = LENGTH - ANCHOR + 1
 # Stretches whose suffixes are sorted together, unless one anchor has more.
 SORTED = 20_000
 
-# A place packs where a stretch starts, how many strings it has, how far on its anchor is, and
-# a few bits of the text's hash, which tell rows of the same id apart.
-_COUNT, _AHEAD, _TEXT = 38, 44, 50
-_LOW = lambda bits: np.int64((1 << bits) - 1)
+# A place names a stretch by its number within the text, or a run of strings by its start and
+# length (then the last bit is set).  A few bits of the text's hash tell rows of the same id
+# apart.  Small numbers make small shuffles.
+_TEXT_BITS, _COUNT_BITS = 13, 6
+
+
+def _text_bits(sums: np.ndarray, at: np.ndarray, powers: Powers) -> np.ndarray:
+    return (span_hashes(sums, at[:-1], at[1:], powers) >> np.uint64(64 - _TEXT_BITS)).astype(np.int64)
+
+
+def _place(what: np.ndarray, text: np.ndarray, is_run: int) -> np.ndarray:
+    return (what << _TEXT_BITS | text) << 1 | is_run
 
 
 def stretches(data: np.ndarray, at: np.ndarray,
@@ -69,10 +77,6 @@ def stretches(data: np.ndarray, at: np.ndarray,
     return first, count, anchor[first], row[first], sums
 
 
-def _text_bits(sums: np.ndarray, at: np.ndarray, powers: Powers) -> np.ndarray:
-    return (span_hashes(sums, at[:-1], at[1:], powers) >> np.uint64(64 - 63 + _TEXT)).astype(np.int64)
-
-
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per stretch a key (anchor hash above, hash of all its bytes below), the document and place.
 
@@ -85,8 +89,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(first):
             continue
         doc = block["doc_id"].cast(pa.int64()).to_numpy()[row]
-        place = (first - at[row] | count << _COUNT | anchor - first << _AHEAD
-                 | _text_bits(sums, at, powers)[row] << _TEXT)
+        number = np.arange(len(first)) - np.searchsorted(row, np.arange(len(block)))[row]
+        place = _place(number, _text_bits(sums, at, powers)[row], 0)
         key = (span_hashes(sums, anchor, anchor + ANCHOR, powers) >> np.uint64(33) << np.uint64(32)
                | span_hashes(sums, first, first + count + LENGTH - 1, powers) >> np.uint64(32)).view(np.int64)
         order = np.lexsort((doc, key))
@@ -136,32 +140,30 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield marks(held[1], held[2], np.ones(1, bool))
 
 
-def _own_places(block: pa.RecordBatch, name: str, sums: np.ndarray, at: np.ndarray,
-                powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+def _own_places(block: pa.RecordBatch, name: str, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places listed in column ``name`` that belong to the row's own text, and their rows."""
     lists = block[name]
-    counts = np.array([len(x) if x is not None else 0 for x in lists.to_pylist()]) if lists.null_count else \
-        np.diff(lists.offsets.to_numpy())
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
     place, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(block)), counts)
-    own = place >> _TEXT == _text_bits(sums, at, powers)[row]
+    own = place >> 1 & (1 << _TEXT_BITS) - 1 == text[row]
     return place[own], row[own]
 
 
 def _border_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of border stretches with the hash of their anchor."""
+    """The bytes of border stretches, where they start in the text, and the hash of their anchor."""
     powers = Powers()
     for block, data, at in text_blocks(batches):
-        sums = prefix_hashes(data, powers)
-        place, row = _own_places(block, "borders", sums, at, powers)
-        start = at[row] + (place & _LOW(_COUNT))
-        stop = start + (place >> _COUNT & _LOW(6)) + LENGTH - 1
-        anchor = start + (place >> _AHEAD & _LOW(6))
+        first, count, anchor, owner, sums = stretches(data, at, powers)
+        text = _text_bits(sums, at, powers)
+        place, row = _own_places(block, "borders", text)
+        k = np.searchsorted(owner, row) + (place >> 1 + _TEXT_BITS)
+        start, stop, anchor = first[k], first[k] + count[k] + LENGTH - 1, anchor[k]
         raw = data.tobytes()
         yield pa.RecordBatch.from_arrays(
             [pa.array(span_hashes(sums, anchor, anchor + ANCHOR, powers).view(np.int64)),
-             block["doc_id"].cast(pa.int64()).take(pa.array(row)), pa.array(place),
+             block["doc_id"].cast(pa.int64()).take(pa.array(row)), pa.array(start - at[row]), pa.array(text[row]),
              pa.array([raw[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
-            names=["anchor", "doc_id", "place", "bytes"])
+            names=["anchor", "doc_id", "start", "text_bits", "bytes"])
 
 
 def earlier_factors(strings: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,11 +191,14 @@ def earlier_factors(strings: list[bytes], docs: np.ndarray) -> tuple[np.ndarray,
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings to remove within border stretches, as places; anchors arrive in order."""
+    """The runs of strings to remove within border stretches, as places; anchors arrive in order."""
     def compare(table: pa.Table) -> pa.RecordBatch:
-        doc, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+        doc, start, text = (table[c].to_numpy() for c in ("doc_id", "start", "text_bits"))
         string, offset = earlier_factors(table["bytes"].to_pylist(), doc)
-        found = (place[string] >> _TEXT << _TEXT) | (place[string] & _LOW(_COUNT)) + offset | 1 << _COUNT
+        new = np.flatnonzero(np.r_[True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1)][:len(string)])
+        length = np.diff(np.r_[new, len(string)])
+        string = string[new]
+        found = _place(start[string] + offset[new] << _COUNT_BITS | length, text[string], 1)
         return pa.RecordBatch.from_arrays([pa.array(doc[string]), pa.array(found)], names=["doc_id", "place"])
 
     waiting = None
@@ -228,7 +233,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     borders = marks.where("border").groupBy("doc_id").agg(F.collect_list("place").alias("borders"))
     # Both joins below take the texts from the same exchange.
     found = (known.select("doc_id", "text").join(borders, "doc_id").mapInArrow(
-        _border_strings, "anchor long, doc_id long, place long, bytes binary")
+        _border_strings, "anchor long, doc_id long, start long, text_bits long, bytes binary")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_covered, "doc_id long, place long"))
     removed = (marks.where("not border").select("doc_id", "place").union(found)
@@ -239,9 +244,13 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for block, data, at in text_blocks(batches):
-            place, row = _own_places(block, "_places", prefix_hashes(data, powers), at, powers)
-            start = at[row] + (place & _LOW(_COUNT))
-            stop = start + (place >> _COUNT & _LOW(6)) + LENGTH - 1
+            first, count, _, owner, sums = stretches(data, at, powers)
+            place, row = _own_places(block, "_places", _text_bits(sums, at, powers))
+            what, is_run = place >> 1 + _TEXT_BITS, place & 1 > 0
+            k = (np.searchsorted(owner, row) + what)[~is_run]
+            start, length = at[row] + (what >> _COUNT_BITS), what & (1 << _COUNT_BITS) - 1
+            start[~is_run], length[~is_run] = first[k], count[k]
+            stop = start + length + LENGTH - 1
             gone = np.cumsum(np.bincount(start, minlength=len(data) + 1) - np.bincount(stop, minlength=len(data) + 1))[:-1] > 0
             begins = gone & ~np.r_[False, gone[:-1]]
             inner = at[1:-1][at[1:-1] < len(data)]
