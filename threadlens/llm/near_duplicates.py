@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from threadlens.llm.buffers import (Powers, mix, prefix_hashes, row_of, sequence_hashes, span_hashes, text_blocks,
                                     words)
 from threadlens.llm.components import components
+from threadlens.operators.joins import broadcast_if_small
 from threadlens.session import cut_lineage, ship_package
 from threadlens.sources.tables import read_table
 
@@ -36,8 +37,13 @@ SHINGLE = 5
 LETTERS = np.ones(256, bool)
 LETTERS[[32, *range(9, 14)]] = False
 
+# Representatives that a set is compared with in the first round.
+FIRST = 4
+# Bytes by which two documents' shingles are compared; enough for sets of many thousands.
+HASH_BYTES = 6
+
 # Documents sampled to learn which shingles are frequent, and the most shingles listed.
-SAMPLE = 10_000
+SAMPLE = 30_000
 FREQUENT = 1 << 20
 # Documents of one cell that a task gets before the cell is split, as a share of all.
 SPLIT = 500
@@ -117,7 +123,7 @@ def _frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndar
 
     sample = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(3)), F.lit(1_000_003)) < share * 1_000_003)
     found = (sample.select("text").mapInArrow(spread, "h long").groupBy("h").count().where("count > 1")
-             .limit(FREQUENT).toArrow())
+             .orderBy(F.desc("count")).limit(FREQUENT).toArrow())
     hashes = found["h"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], (found["count"].to_numpy()[order] / share).astype(np.int64)
@@ -126,8 +132,9 @@ def _frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndar
 def _cells(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], most: int) -> DataFrame:
     """The sketch cells by which each distinct set finds its candidates.
 
-    ``core`` marks those that suffice for the smaller set of a pair.  A frequent cell is split
-    into ``parts``, so that about ``most`` documents at most meet in one task.
+    ``place`` counts the cells before it in the order.  A frequent cell is split into ``parts``, so
+    that about ``most`` documents at most meet in one task; parts are powers of two, which lets
+    the cells of a large group agree on the members of a part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -158,19 +165,19 @@ def _cells(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], most: int)
             place = np.arange(len(hashes)) - offsets[row]
             keep = first[row] & (place <= size[row] // 4 + 1)
             row, place, cell = row[keep], place[keep], hashes[keep]
-            parts = seen(cell) // most + 1
+            parts = np.left_shift(1, np.ceil(np.log2(np.maximum(seen(cell) / most, 1))).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell.view(np.int64)), pa.array((ids[row] % parts).astype(np.int32)),
                  pa.array(parts.astype(np.int32)), pa.array(ids[row]), pa.array(size[row].astype(np.int32)),
-                 pa.array(place <= size[row] // 7 + 1)],
-                names=["cell", "part", "parts", "set_id", "n", "core"])
+                 pa.array(place.astype(np.int32))],
+                names=["cell", "part", "parts", "set_id", "n", "place"])
 
-    return docs.select("text").mapInArrow(cells, "cell long, part int, parts int, set_id long, n int, core boolean")
+    return docs.select("text").mapInArrow(cells, "cell long, part int, parts int, set_id long, n int, place int")
 
 
 def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of cells that several sets share, and pairs of each set with a representative."""
-    group = Window.partitionBy("cell", "part").orderBy("n", "set_id")
+    group = Window.partitionBy("cell", "part").orderBy("band", "set_id")
     band = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
     rows = (cells.withColumn("band", band)
             .withColumn("before", F.lag("set_id").over(group)).withColumn("after", F.lead("set_id").over(group))
@@ -181,30 +188,44 @@ def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
             .withColumn("last_rep", F.last("head", True).over(earlier))
             .where("parts > 1 or (before is not null and before != set_id) or (after is not null and after != set_id)")
             .where("before is null or before != set_id"))
-    shared = cut_lineage(rows.select("cell", "parts", "set_id", "n", "core", "band", "rep",
+    shared = cut_lineage(rows.select("cell", "parts", "set_id", "n", "place", "band", "rep",
                                      F.when(F.col("head").isNotNull(), F.col("last_rep")).alias("last_rep")))
-    heads = shared.where("parts > 1 and rep = set_id").select("cell", "band", "n", "set_id")
-    lowest = heads.groupBy("cell", "band").agg(F.min(F.struct("n", "set_id"))["set_id"].alias("rep"))
+    heads = shared.where("parts > 1 and rep = set_id").select("cell", "band", "set_id")
+    lowest = heads.groupBy("cell", "band").agg(F.min("set_id").alias("rep"))
     pairs = (shared.select(F.col("rep").alias("a"), F.col("set_id").alias("b"))
              .union(shared.where("last_rep is not null").select("last_rep", "set_id"))
              .union(heads.join(lowest, ["cell", "band"]).select("rep", "set_id")))
-    return shared, pairs
+    # A set of a large group meets many representatives; the lowest few connect it, and
+    # the second round looks after what they leave apart.
+    order = F.row_number().over(Window.partitionBy("b").orderBy("a"))
+    return shared, pairs.where("a != b").distinct().withColumn("order", order).where(f"order <= {FIRST}").drop("order")
 
 
 def _second_round(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that agree in a cell, may be similar by size and are not connected so far."""
-    rows = (shared.select("cell", "set_id", "n", "core")
+    """Pairs that agree in a cell, can be similar and are not connected so far.
+
+    If the cell is the first they share, the cells behind it are all they can have in common;
+    a pair too large for that either is not similar or meets in an earlier cell.
+    """
+    rows = (shared.select("cell", "set_id", "n", (F.col("n") - F.col("place") + 1).alias("left"))
             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))
     open_cells = (rows.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low != high").select("cell"))
     rows = cut_lineage(rows.join(open_cells, "cell"))
-    a, b = rows.where("core").alias("a"), rows.alias("b")
+    a, b = rows.where("7 * left >= 6 * n").alias("a"), rows.alias("b")
     return (a.join(b, F.expr("a.cell = b.cell and a.component != b.component and b.n * 3 <= a.n * 4 "
+                             "and 7 * least(a.left, b.left) >= 3 * (a.n + b.n) "
                              "and (a.n < b.n or (a.n = b.n and a.set_id < b.set_id))"))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
 
 
+def _packed(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The leading ``HASH_BYTES`` of every hash, row by row."""
+    raw = np.ascontiguousarray(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+    return [raw[a * HASH_BYTES:b * HASH_BYTES] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+
+
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose sets are similar, after sketch and exact comparison."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
@@ -219,7 +240,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                         .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
                         .mapInArrow(may_link, "a long, b long"))
     wanted = close.select("a").union(close.select("b")).distinct().withColumnRenamed("a", "set_id")
-    texts = docs.join(sets.join(wanted, "set_id", "left_semi").select("doc_id"), "doc_id", "left_semi")
+    texts = docs.join(broadcast_if_small(cut_lineage(sets.join(wanted, "set_id", "left_semi").select("doc_id"))),
+                      "doc_id", "left_semi")
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -227,8 +249,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             hashes, offsets = shingle_sets(data, at, powers)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_ids(hashes, offsets)),
-                 pa.array([hashes[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                names=["set_id", "shingles"])
+                 pa.array(_packed(hashes, offsets), pa.binary())], names=["set_id", "shingles"])
 
     shingles = texts.select("text").mapInArrow(exact, "set_id long, shingles binary")
 
@@ -236,7 +257,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             similar = []
             for x, y in zip(batch["shingles_a"].to_pylist(), batch["shingles_b"].to_pylist()):
-                both = np.sort(np.r_[np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+                both = np.sort(np.frombuffer(x + y, f"S{HASH_BYTES}"))
                 common = int((both[1:] == both[:-1]).sum())
                 similar.append(100 * common >= 75 * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -283,8 +304,8 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     groups = similar_groups(docs)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"), "text")
-    return (rows.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id", "text"])
-            .union(rows.where("kept_id is null")).select("row.*"))
+    return (rows.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id", "text"]).select("row.*")
+            .union(rows.where("kept_id is null").select("row.*")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
