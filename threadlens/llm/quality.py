@@ -124,9 +124,12 @@ def _shallow_tree(gradient: np.ndarray, weight: np.ndarray, leaves: int = 4) ->
 
 def _pair_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A step per cell: one split on the first feature, then one on the second in each half."""
-    _, cut = _cut(gradient.sum(axis=1), weight.sum(axis=1))
+    halves = lambda cut: (slice(0, cut), slice(cut, None))
+    gain = lambda rows: _cut(gradient[rows].sum(axis=0), weight[rows].sum(axis=0))[0]
+    alone = lambda rows: gradient[rows].sum() ** 2 / (weight[rows].sum() + 1.0)
+    cut = max(range(1, len(gradient)), key=lambda c: sum(gain(h) + alone(h) for h in halves(c)), default=0)
     step = np.empty(gradient.shape)
-    for rows in (slice(0, cut), slice(cut, None)):
+    for rows in halves(cut):
         if gradient[rows].size:
             step[rows] = _shallow_tree(gradient[rows].sum(axis=0), weight[rows].sum(axis=0), leaves=2)
     return step

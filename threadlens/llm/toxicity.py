@@ -9,10 +9,10 @@ those that appear in toxic sentences hardly ever seen elsewhere, chosen until ev
 document of the sample is explained.  The machine then separates these from words of clean
 documents.  A Nyström map over landmark words makes it linear, and since the kernel is a dot
 product of subsequence weights, the whole machine folds into one table of such weights.
-Scoring a text is looking up its subsequences; its most toxic word, the number of such words
-and its length give the score.
+Scoring a text is looking up its subsequences; its most toxic word and the number and
+share of such words give the score.
 
-A text without words, NULL included, is scored as one of length 0 without insults.
+A text without words, NULL included, is scored as one without insults.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ from threadlens.sources.tables import read_table
 # Most labelled documents per label, words of clean documents and landmarks that are used.
 SAMPLE, CLEAN_WORDS, LANDMARKS = 4_000, 20_000, 256
 TABLE_BITS = 20
-DECAY, GAPS = 0.6, 2
+DECAY, GAPS = 0.8, 2
 # Word margin from which a word counts as an insult.
-HIGH = 0.6
+HIGH = 0.5
 EDGE = 1
 # Offsets of the second, third and fourth character, and what the subsequence counts.
 PATTERNS = [(1 + a, 2 + a + b, 3 + a + b + c, DECAY ** (a + b + c))
@@ -110,14 +110,14 @@ class ToxicityModel:
 
 
 def measures(texts: list[str | None], table: np.ndarray) -> np.ndarray:
-    """Per text its largest word margin (0 at least), how many words have a high one, its length, and 1."""
+    """Per text its largest word margin (0 at least), how many words have a high one, their share, and 1."""
     most, high, count = np.zeros(len(texts)), np.zeros(len(texts)), np.zeros(len(texts))
     codes, at, row = _words([t or "" for t in texts])
     margins = word_margins(codes, at, table)
     np.maximum.at(most, row, margins)
     np.add.at(high, row, margins > HIGH)
     np.add.at(count, row, 1)
-    return np.stack([most, np.log1p(high), np.log1p(count), np.ones(len(texts))], axis=1)
+    return np.stack([most, np.log1p(high), np.sqrt(high / np.maximum(count, 1)), np.ones(len(texts))], axis=1)
 
 
 def _explaining_words(found: dict[str, set[int]], times: int = 3) -> list[str]:
@@ -146,17 +146,22 @@ def _table_of(word: str) -> np.ndarray:
 
 
 def fit_words(toxic: list[str], clean: list[str]) -> np.ndarray:
-    """The folded support vector machine that separates two lists of words."""
-    words = toxic + clean
-    y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
+    """The folded support vector machine that separates two lists of words.
+
+    It also sees toxic words with a foreign letter put in, at two places, unless clean words are
+    so like them that the disguise could be one of those.
+    """
+    disguised = [w[:k] + "x" + w[k:] for w in toxic for k in (len(w) // 3, len(w) // 2 + 1)]
+    words = toxic + disguised + clean
+    y = np.r_[np.ones(len(toxic) + len(disguised)), -np.ones(len(clean))]
     codes, at, _ = _words(words)
     near = np.zeros(len(words))
     landmarks, columns = toxic[:LANDMARKS // 2], []
-    for word in landmarks:
+    for word in list(landmarks):
         columns.append(word_margins(codes, at, _table_of(word)))
         near = np.maximum(near, columns[-1])
     # The clean words most like an insult are the other landmarks.
-    for k in np.argsort(-near[len(toxic):], kind="stable")[:LANDMARKS - len(landmarks)]:
+    for k in np.argsort(-near[-len(clean):] if clean else [], kind="stable")[:LANDMARKS - len(landmarks)]:
         landmarks.append(clean[k])
         columns.append(word_margins(codes, at, _table_of(clean[k])))
     kernel = np.stack(columns, axis=1)
@@ -165,7 +170,11 @@ def fit_words(toxic: list[str], clean: list[str]) -> np.ndarray:
     keep = values > 1e-3
     root = vectors[:, keep] / np.sqrt(values[keep])
     x = kernel @ root
-    weight = np.where(y > 0, len(clean) / max(1, len(toxic)), 1.0)
+    weight = np.where(y > 0, max(1, len(clean)) / max(1, len(toxic)), 1.0)
+    clear = np.zeros(len(toxic), bool)
+    own = min(len(toxic), LANDMARKS // 2)
+    clear[:own] = [not clean or c[-len(clean):].max() < HIGH for c in columns[:own]]
+    weight[len(toxic):len(toxic) + len(disguised)] *= np.repeat(clear, 2)
     w = np.zeros(x.shape[1])
     for _ in range(30):                             # Newton steps of the squared hinge loss
         active = y * (x @ w - 0.5) < 0.5
@@ -228,15 +237,15 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _ in text_blocks(batches):
-            most, high, count, _ = measures(block["text"].to_pylist(), table).T
-            yield pa.RecordBatch.from_arrays([block["label"], pa.array(most), pa.array(high), pa.array(count)],
-                                             names=["label", "most", "high", "count"])
+            most, high, share, _ = measures(block["text"].to_pylist(), table).T
+            yield pa.RecordBatch.from_arrays([block["label"], pa.array(most), pa.array(high), pa.array(share)],
+                                             names=["label", "most", "high", "share"])
 
     known = rows.select("text", "label").mapInArrow(
-        measure, "label int, most double, high double, count double").toArrow()
+        measure, "label int, most double, high double, share double").toArrow()
     rows.unpersist()
     label = known["label"].to_numpy()
-    x = np.stack([*(known[c].to_numpy() for c in ("most", "high", "count")), np.ones(len(label))], axis=1)
+    x = np.stack([*(known[c].to_numpy() for c in ("most", "high", "share")), np.ones(len(label))], axis=1)
     w = np.zeros(4)
     for _ in range(25):                             # logistic regression, kept finite by a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
