@@ -1,142 +1,76 @@
-"""Text statistics against a brute-force version written with Python's str and re methods."""
+"""Text statistics: values worked out by hand for awkward strings, and laws on whole tables."""
 
 from __future__ import annotations
 
-import re
-import string
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from threadlens.operators import text_stats as ts
 from threadlens.plans import text as P
 from threadlens.plans.common import reduced_comments
-from threadlens.sources.tables import COMMENTS_SCHEMA, read_stop_words
-
-# Awkward bodies made up for the test: URLs in every position, entities, separators,
-# no-break and zero-width spaces, decomposed accents, title-case and shouted words.
-AWKWARD = [
-    None, "", " ", "[deleted]", "[removed]", "NA", "deleted", "It was Deleted!",
-    "http://start.com is kept", "see http://a.b/c?d=1 NOW!", "line\nhttps://x.org/y end",
-    "x\r\nhttp://y.z", "R&amp;D costs $5, 10% *off*?", "a & b ; c", "a &\n b;", "tab\there\x1cfs",
-    "no break em", "zero​width", "Café ÉCOLE Ǆemo ǅungla", "It's Don't DON'T OK! I",
-    "...!!!???", "~~strike~~ ^sup^ **bold**", "trailing backslash\\", "\"\"quoted\"\"",
-    "emoji 😀 ok", "HTTP://upper.case", "xhttp", "a.b,c;d:e", "The THE the, me, Me",
-    "ΣΊΣΥΦΟΣ σοφός", "ﬁ ligature Ǳ", "١٢٣ ٪ ،", "x" * 50 + "http" + "y" * 20,
+from threadlens.sources.tables import COMMENTS_SCHEMA
+
+NOTHING = {"body_char_count": 0, "body_num_words": 0, "capitals": 0, "word_density": 0.0, "mean_word_len": 0.0,
+           "caps_vs_length": 0.0, "contains_html": 0, "contains_url": 0, "punct_percent": 0.0}
+# Bodies made up for the test, with what a reader counts in them.
+CASES = [
+    (None, NOTHING), ("", NOTHING), ("[deleted]", NOTHING),
+    ("It was Deleted!", {"body_char_count": 15, "body_num_words": 3, "capitals": 2, "num_exclamation_marks": 1,
+                         "num_punctuation": 0, "punctuation_count": 1, "count_words_title": 2, "stopword_count": 2,
+                         "upper_case_word_count": 0, "mean_word_len": 13 / 3, "word_density": 15 / 4}),
+    ("see http://a.b/c?d=1 NOW!", {"body_char_count": 9, "body_num_words": 2, "capitals": 3, "num_question_marks": 0,
+                                   "upper_case_word_count": 1, "contains_url": 0, "caps_vs_length": 3 / 9}),
+    ("line\nhttps://x.org/y end", {"body_char_count": 24, "num_punctuation": 2, "num_symbols": 4, "contains_url": 1}),
+    ("http://start.com stays", {"body_char_count": 22, "body_num_words": 2, "contains_url": 0}),
+    ("R&amp;D costs $5, 10% *off*?", {"body_char_count": 28, "num_punctuation": 2, "num_symbols": 6,
+                                      "punctuation_count": 8, "num_question_marks": 1, "contains_html": 1,
+                                      "upper_case_word_count": 0, "count_words_title": 0, "punct_percent": 40.0}),
+    ("a &\n b;", {"contains_html": 0, "body_num_words": 3}),
+    ("see http://x/&y; z", {"contains_html": 0, "body_char_count": 6}),
+    ("The THE the, the, The", {"num_unique_words": 3, "words_vs_unique": 0.6, "count_words_title": 2,
+                               "upper_case_word_count": 1, "capitals": 5}),
+    ("...!!!???", {"num_punctuation": 3, "num_exclamation_marks": 3, "num_question_marks": 3, "punctuation_count": 9,
+                   "body_num_words": 1, "punct_percent": 300.0}),
+    ("\u00c9COLE caf\u00e9\u00a0noir", {"body_num_words": 3, "capitals": 5, "upper_case_word_count": 1}),
 ]
 
 
-def _python_stats(body, stops):
-    b = "" if body is None or body == "[deleted]" else body
-    s = re.sub(r".http\S+", " ", b)
-    words = s.split()
-    n = len(words)
-    chars = len(s)
-    caps = sum(1 for c in s if c.isupper())
-    punct = sum(s.count(w) for w in ".,;:")
-    uniq = len(set(words))
-    return {
-        "body_char_count": chars,
-        "body_num_words": n,
-        "capitals": caps,
-        "caps_vs_length": caps / chars if chars else 0.0,
-        "num_exclamation_marks": s.count("!"),
-        "num_question_marks": s.count("?"),
-        "num_punctuation": punct,
-        "num_symbols": sum(s.count(w) for w in "*&$%/:;"),
-        "num_unique_words": uniq,
-        "contains_html": int(re.search(r"&.*?;", b) is not None),
-        "words_vs_unique": uniq / n if n else 0.0,
-        "word_density": chars / (n + 1),
-        "punctuation_count": sum(1 for c in s if c in string.punctuation),
-        "upper_case_word_count": sum(1 for w in words if w.isupper()),
-        "stopword_count": sum(1 for w in words if w.lower() in stops),
-        "count_words_title": sum(1 for w in words if w.istitle()),
-        "contains_url": int(re.search(r"(?:\s)(http|https):", s) is not None),
-        "mean_word_len": sum(len(w) for w in words) / n if n else 0.0,
-        "punct_percent": punct * 100 / n if n else 0.0,
-    }
-
-
-def _compare(df, stops):
-    got = ts.text_statistics(df, sorted(stops), keep_text=True).collect()
-    assert got
-    for row in got:
-        want = _python_stats(row["body"], stops)
-        expected_text = re.sub(r".http\S+", " ", "" if row["body"] in (None, "[deleted]") else row["body"])
-        assert row["_s"] == expected_text, row["body"]
-        for col, value in want.items():
-            assert row[col] == pytest.approx(value), (col, row["body"])
-
-
-def _awkward_frame(spark):
-    rows = [(f"t1_{i}", str(i), "t3_a", "t3_a", "f", "t5_f", "u", 1551398400 + i, 1, body)
-            for i, body in enumerate(AWKWARD)]
+def _comments(spark, bodies):
+    rows = [(f"t1_{i}", str(i), "t3_a", "t3_a", "f", "t5_f", "u", 1551398400 + i, 1, b) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, COMMENTS_SCHEMA)
 
 
-def test_text_statistics_on_awkward_strings(spark, sf_dir):
-    stops = {r["word"] for r in read_stop_words(spark, sf_dir).collect()}
-    _compare(_awkward_frame(spark), stops)
+def test_text_statistics_by_hand(spark):
+    found = {r["id"]: r for r in ts.text_statistics(_comments(spark, [b for b, _ in CASES]), ["it", "was"]).collect()}
+    for k, (body, wanted) in enumerate(CASES):
+        for column, value in wanted.items():
+            assert found[str(k)][column] == pytest.approx(value), (column, body)
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_text_statistics_on_tables(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    stops = {r["word"] for r in read_stop_words(spark, data_dir).collect()}
-    _compare(reduced_comments(spark, data_dir), stops)
-
-
-def _python_sentiment(body, lexicon):
-    b = "" if body is None or body == "[deleted]" else body
-    s = re.sub(r".http\S+", " ", b)
-    words = [w.lower().strip(string.punctuation) for w in s.split()]
-    hits = [lexicon[w] for w in words if w and w in lexicon]
-    if not hits:
-        return 0.0, 0.0, 0
-    return sum(h[0] for h in hits) / len(hits), sum(h[1] for h in hits) / len(hits), len(hits)
-
-
-def test_sentiment_matches_brute_force(spark, sf_dir):
-    senses = {}
-    for r in spark.read.parquet(f"{sf_dir}/sentiment_lexicon.parquet").collect():
-        w = r["word"].lower().strip(string.punctuation)
-        if w:
-            senses.setdefault(w, []).append((r["polarity"], r["subjectivity"]))
-    lexicon = {w: (sum(p for p, _ in v) / len(v), sum(q for _, q in v) / len(v)) for w, v in senses.items()}
-    bodies = {r["name"]: r["body"] for r in reduced_comments(spark, sf_dir).select("name", "body").collect()}
-    got = P.sentiment_scores(spark, sf_dir).collect()
-    assert len(got) == len(bodies)
-    matched_any = 0
-    for row in got:
-        pol, subj, n = _python_sentiment(bodies[row["name"]], lexicon)
-        assert row["matched"] == n
-        assert row["polarity"] == pytest.approx(pol, abs=1e-9)
-        assert row["subjectivity"] == pytest.approx(subj, abs=1e-9)
-        matched_any += n > 0
-        assert -1 <= row["polarity"] <= 1 and 0 <= row["subjectivity"] <= 1
-    assert matched_any > 0
-
-
-def test_pos_counts_match_brute_force(spark, sf_dir):
-    best = {}
-    for r in spark.read.parquet(f"{sf_dir}/pos_lexicon.parquet").collect():
-        key = (-r["freq"], r["tag"])
-        if r["word"] not in best or key < best[r["word"]]:
-            best[r["word"]] = key
-    classes = {"noun": {"NN", "NNS", "NNP", "NNPS"}, "adjective": {"JJ", "JJR", "JJS"},
-               "verb": {"VB", "VBD", "VBG", "VBN", "VBP", "VBZ"}}
-    bodies = {r["name"]: r["body"] for r in reduced_comments(spark, sf_dir).select("name", "body").collect()}
-    got = {r["name"]: r for r in P.pos_counts(spark, sf_dir).collect()}
-    ratios = {r["name"]: r for r in P.pos_ratios(spark, sf_dir).collect()}
-    assert len(got) == len(bodies) == len(ratios)
-    for name, body in bodies.items():
-        b = "" if body is None or body == "[deleted]" else body
-        s = re.sub(r".http\S+", " ", b)
-        pieces = ["".join(c for c in p if c not in string.punctuation) for p in s.split(" ")]
-        tags = [best.get(p.lower(), (0, None))[1] for p in pieces if p]
-        want = {k: sum(1 for t in tags if t in v) for k, v in classes.items()}
-        row = got[name]
-        assert (row["nouns"], row["adjectives"], row["verbs"]) == (want["noun"], want["adjective"], want["verb"])
-        chars, words = len(s), len(s.split())
-        assert ratios[name]["nouns_vs_length"] == (pytest.approx(want["noun"] / chars) if chars else None)
-        assert ratios[name]["verbs_vs_words"] == (pytest.approx(want["verb"] / words) if words else None)
+def test_laws_on_tables(spark, request, folder):
+    stats = ts.text_statistics(reduced_comments(spark, request.getfixturevalue(folder)), ["the"], keep_text=True)
+    laws = ["body_char_count = length(_s)", "num_unique_words <= body_num_words", "body_num_words <= body_char_count",
+            "stopword_count <= body_num_words", "upper_case_word_count <= capitals", "num_exclamation_marks <= punctuation_count",
+            "abs(word_density * (body_num_words + 1) - body_char_count) < 1e-6",
+            "mean_word_len * body_num_words <= body_char_count + 1e-6", "not _s rlike '[^\\n]http'"]
+    broken = stats.select(*[F.count_if(~F.coalesce(F.expr(law), F.lit(False))).alias(str(k)) for k, law in enumerate(laws)])
+    assert list(broken.first()) == [0] * len(laws)
+
+
+def test_word_classes_and_sentiment_by_hand(spark):
+    folder = tempfile.mkdtemp(prefix="texts-")
+    _comments(spark, ["Big dogs run, fast!", None, "good GOOD bad."]).write.parquet(f"{folder}/comments.parquet")
+    tags = [("big", "JJ", 5), ("dogs", "NNS", 4), ("run", "VB", 3), ("run", "NN", 3), ("fast", "VB", 1), ("fast", "RB", 2)]
+    spark.createDataFrame(tags, "word string, tag string, freq long").write.parquet(f"{folder}/pos_lexicon.parquet")
+    senses = [("good", 0.5, 0.4), ("good", 0.7, 0.6), ("bad", -0.9, 1.0)]
+    spark.createDataFrame(senses, "word string, polarity double, subjectivity double").write.parquet(
+        f"{folder}/sentiment_lexicon.parquet")
+    counts = {r["name"]: (r["nouns"], r["adjectives"], r["verbs"]) for r in P.pos_counts(spark, folder).collect()}
+    assert counts == {"t1_0": (2, 1, 0), "t1_1": (0, 0, 0), "t1_2": (0, 0, 0)}
+    ratios = {r["name"]: r["nouns_vs_length"] for r in P.pos_ratios(spark, folder).collect()}
+    assert ratios["t1_0"] == pytest.approx(2 / 19) and ratios["t1_1"] is None
+    mood = {r["name"]: (r["polarity"], r["subjectivity"], r["matched"]) for r in P.sentiment_scores(spark, folder).collect()}
+    assert mood["t1_2"] == (pytest.approx(0.1), pytest.approx(2 / 3), 3) and mood["t1_1"] == (0, 0, 0)

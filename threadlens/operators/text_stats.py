@@ -68,7 +68,7 @@ def text_statistics(df: DataFrame, stop_words: list[str] | None = None, body: st
         "num_punctuation": tx.count_matches(s, "[.,;:]"),
         "num_symbols": tx.count_matches(s, "[*&$%/:;]"),
         "num_unique_words": F.size(F.array_distinct(w)).cast("bigint"),
-        "contains_html": F.col("_b").rlike(tx.HTML_ENTITY).cast("int"),
+        "contains_html": s.rlike(tx.HTML_ENTITY).cast("int"),
         "punctuation_count": tx.count_matches(s, tx.ASCII_PUNCT),
         "upper_case_word_count": F.size(F.filter(w, tx.is_upper_token)).cast("bigint"),
         "count_words_title": F.size(F.filter(w, tx.is_title_token)).cast("bigint"),

@@ -19,7 +19,7 @@ def reduced_comments(spark: SparkSession, data_dir: str, materialise: bool = Fal
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *params) -> str:
-    """A short hash of the input tables' size and modification time plus ``params``.
+    """A short hash of every input file's path, length and modification time plus ``params``.
 
     Saved models and tables are stored under it, so a changed input or setting is never
     answered from an old result.
@@ -31,12 +31,13 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...
         path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            parts.append(f"{fs.makeQualified(path).toString()}:{summary.getLength()}:"
-                         f"{fs.getFileStatus(path).getModificationTime()}")
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
         else:
             parts.append(str(path))
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def code_fingerprint() -> str:

@@ -61,13 +61,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows reduced to one per ``id``: the row of the preferred raw version of each id.
+    """One feature row per ``id``, with the score of the id's preferred raw version.
 
-    Features are built per name; an id whose preferred raw row lost its name to another id's
-    version has no feature row and is left out.
+    Features are built per name, so ids whose versions share a name share its features.
     """
-    winners = reduce_per_key(read_comments(spark, data_dir), "id").select("name", "id")
-    return build_feature_table(spark, data_dir).join(winners, ["name", "id"], "left_semi")
+    features = build_feature_table(spark, data_dir)
+    own = reduce_per_key(read_comments(spark, data_dir), "id").select("name", "id", "ups")
+    return own.join(features.drop("id", "ups"), "name").select(*features.columns)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

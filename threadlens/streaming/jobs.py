@@ -95,8 +95,8 @@ def start_author_counts(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Per author: distinct comments and first/last activity, maintained in streaming state."""
     result = KeyedResult(spark, out_dir, ["author"])
     counts = (comment_stream(spark, source_dir, files_per_trigger)
-              .dropDuplicates(["name"])
               .where(F.col("author").isNotNull())
+              .dropDuplicates(["author", "name"])
               .groupBy("author")
               .agg(F.count(F.lit(1)).alias("comments"), F.min("created_utc").alias("first_utc"),
                    F.max("created_utc").alias("last_utc")))
@@ -118,7 +118,7 @@ def start_thread_activity(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     comments = KeyedResult(spark, f"{out_dir}/comments", ["link_id", "window_start"])
     authors = KeyedResult(spark, f"{out_dir}/authors", ["link_id", "window_start"])
-    per_name = (windowed().dropDuplicates(["name"]).groupBy("link_id", "window_start")
+    per_name = (windowed().dropDuplicates(["link_id", "window_start", "name"]).groupBy("link_id", "window_start")
                 .agg(F.count(F.lit(1)).alias("comments")))
     per_author = (windowed().where(F.col("author").isNotNull())
                   .dropDuplicates(["link_id", "window_start", "author"])
