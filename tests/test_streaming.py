@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from threadlens.plans.threads import dedup_comments
-from threadlens.sources.tables import read_comments
+from threadlens.sources.tables import COMMENTS_SCHEMA, read_comments
 from threadlens.streaming.jobs import KeyedResult
 from threadlens.streaming.table import CommentTable
 
@@ -33,3 +33,31 @@ def test_comment_table_merges_in_any_order(spark, odd_dir):
         for h in order:
             table.merge(halves[h])
         assert sorted(tuple(r) for r in table.read().collect()) == want
+
+
+def _comment(name, day, ups, body="b"):
+    return (name, name[3:], "t3_a", "t3_a", "f", "t5_f", "u", 1551398400 + 86400 * day, ups, body)
+
+
+def test_a_name_that_changes_its_day_keeps_one_row(spark):
+    table = CommentTable(spark, tempfile.mkdtemp(prefix="table-") + "/comments")
+    frame = lambda *rows: spark.createDataFrame(rows, COMMENTS_SCHEMA)
+    table.merge(frame(_comment("t1_x", 0, 1), _comment("t1_y", 0, 5)))
+    table.merge(frame(_comment("t1_x", 3, 2)))
+    table.merge(frame(_comment("t1_x", 3, 2)))
+    current = lambda: sorted((r["name"], r["ups"]) for r in table.read().collect())
+    assert current() == [("t1_x", 2), ("t1_y", 5)]
+    table.compact()
+    table.merge(frame(_comment("t1_z", 1, 0), _comment("t1_y", 2, 4)))
+    assert current() == [("t1_x", 2), ("t1_y", 5), ("t1_z", 0)]
+
+
+def test_a_write_that_broke_off_is_ignored_and_replaced(spark):
+    path = tempfile.mkdtemp(prefix="table-") + "/comments"
+    table = CommentTable(spark, path)
+    table.merge(spark.createDataFrame([_comment("t1_x", 0, 1)], COMMENTS_SCHEMA))
+    unfinished = spark.createDataFrame([_comment("t1_x", 0, 9)], COMMENTS_SCHEMA)
+    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batches/{2:012d}")
+    assert [r["ups"] for r in table.read().collect()] == [1]
+    table.merge(spark.createDataFrame([_comment("t1_x", 0, 3)], COMMENTS_SCHEMA))
+    assert [r["ups"] for r in table.read().collect()] == [3]

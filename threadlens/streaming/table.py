@@ -1,61 +1,62 @@
 """A comment table kept at one current row per name, merged batch by batch.
 
-Rows are stored partitioned by the UTC day of ``created_utc``.  Merging a batch rewrites
-only the day partitions it touches: the batch's own days and the days where its names
-already live.  The kept version of a name is the greatest under the same order as
-``reduce_per_name``, a total order over all columns, so a merge is idempotent and the
-final table does not depend on the order or repetition of batches.
+Every merge writes the batch, reduced to one row per name, as a new numbered folder and
+touches nothing that is there.  Reading reduces all folders to the greatest version of each
+name, under the same total order as ``reduce_per_name``, so neither the order nor the
+repetition of batches matters.  ``compact`` writes the reduced table as a base, which readers
+use from the moment it is complete in place of the folders it covers.  A write that breaks
+off leaves a folder without its success mark; readers skip it and the next write replaces it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threadlens.functions.time import utc_day
 from threadlens.operators.dedup import reduce_per_name
-from threadlens.session import path_exists, remove_own_path
-from threadlens.sources.tables import COMMENT_COLUMNS
+from threadlens.session import path_exists
+from threadlens.sources.tables import COMMENT_COLUMNS, COMMENTS_SCHEMA
 
-DAY = "day"
+BATCHES, BASES = "batches", "bases"
 
 
 class CommentTable:
-    """Upsert-by-name comment table at ``path``."""
+    """Upsert-by-name comment table at ``path``; one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*COMMENT_COLUMNS)
+    def _complete(self, kind: str) -> list[int]:
+        """Numbers of the completely written folders of ``kind``."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/*/_SUCCESS")
+        found = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(int(f.getPath().getParent().getName()) for f in found or [])
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}/{number:012d}"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return path_exists(self.spark, self.path) and bool(self._complete(BATCHES) or self._complete(BASES))
+
+    def read(self) -> DataFrame:
+        """The current row of every name."""
+        base = max(self._complete(BASES), default=0)
+        folders = [self._folder(BATCHES, n) for n in self._complete(BATCHES) if n > base]
+        if base:
+            folders.append(self._folder(BASES, base))
+        if not folders:
+            return self.spark.createDataFrame([], COMMENTS_SCHEMA)
+        return reduce_per_name(self.spark.read.schema(COMMENTS_SCHEMA).parquet(*folders))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: a row replaces the stored row of its name when it ranks higher."""
-        spark = self.spark
-        incoming = batch.select(*COMMENT_COLUMNS)
-        if not self.exists():
-            (reduce_per_name(incoming).withColumn(DAY, utc_day("created_utc").cast("string"))
-             .write.mode("overwrite").partitionBy(DAY).parquet(self.path))
-            return
-        stored = spark.read.parquet(self.path)
-        names = incoming.select("name").distinct()
-        days = (stored.join(names, "name", "left_semi").select(DAY)
-                .unionByName(incoming.select(utc_day("created_utc").cast("string").alias(DAY)))
-                .distinct().collect())
-        touched = [r[DAY] for r in days]
-        if not touched:
-            return
-        current = stored.where(F.col(DAY).isin(touched)).select(*COMMENT_COLUMNS)
-        merged = reduce_per_name(current.unionByName(incoming)).withColumn(
-            DAY, utc_day("created_utc").cast("string"))
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.partitionBy(DAY).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path))
-        remove_own_path(spark, staging)
+        number = max([*self._complete(BATCHES), *self._complete(BASES)], default=0) + 1
+        (reduce_per_name(batch.select(*COMMENT_COLUMNS)).write.mode("overwrite")
+         .parquet(self._folder(BATCHES, number)))
+
+    def compact(self) -> None:
+        """Write the current rows as a new base, which later reads start from."""
+        number = max(self._complete(BATCHES), default=0)
+        if number > max(self._complete(BASES), default=0):
+            self.read().write.mode("overwrite").parquet(self._folder(BASES, number))
