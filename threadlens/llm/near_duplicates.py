@@ -134,7 +134,8 @@ def _cells(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], most: int)
 
     ``place`` counts the cells before it in the order.  A frequent cell is split into ``parts``, so
     that about ``most`` documents at most meet in one task; parts are powers of two, which lets
-    the cells of a large group agree on the members of a part.
+    the cells of a large group agree on the members of a part.  ``own`` counts the shingles that
+    are not known to recur: the original of many copies has fewest and represents them best.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -164,20 +165,22 @@ def _cells(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], most: int)
             row = row_of(offsets)
             place = np.arange(len(hashes)) - offsets[row]
             keep = first[row] & (place <= size[row] // 4 + 1)
+            own = np.r_[0, np.cumsum(seen(hashes) == 0)]
+            own = own[offsets[1:]] - own[offsets[:-1]]
             row, place, cell = row[keep], place[keep], hashes[keep]
             parts = np.left_shift(1, np.ceil(np.log2(np.maximum(seen(cell) / most, 1))).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell.view(np.int64)), pa.array((ids[row] % parts).astype(np.int32)),
                  pa.array(parts.astype(np.int32)), pa.array(ids[row]), pa.array(size[row].astype(np.int32)),
-                 pa.array(place.astype(np.int32))],
-                names=["cell", "part", "parts", "set_id", "n", "place"])
+                 pa.array(place.astype(np.int32)), pa.array(own[row].astype(np.int32))],
+                names=["cell", "part", "parts", "set_id", "n", "place", "own"])
 
-    return docs.select("text").mapInArrow(cells, "cell long, part int, parts int, set_id long, n int, place int")
+    return docs.select("text").mapInArrow(cells, "cell long, part int, parts int, set_id long, n int, place int, own int")
 
 
 def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of cells that several sets share, and pairs of each set with a representative."""
-    group = Window.partitionBy("cell", "part").orderBy("band", "set_id")
+    group = Window.partitionBy("cell", "part").orderBy("band", "own", "set_id")
     band = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
     rows = (cells.withColumn("band", band)
             .withColumn("before", F.lag("set_id").over(group)).withColumn("after", F.lead("set_id").over(group))
@@ -188,10 +191,10 @@ def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
             .withColumn("last_rep", F.last("head", True).over(earlier))
             .where("parts > 1 or (before is not null and before != set_id) or (after is not null and after != set_id)")
             .where("before is null or before != set_id"))
-    shared = cut_lineage(rows.select("cell", "parts", "set_id", "n", "place", "band", "rep",
+    shared = cut_lineage(rows.select("cell", "parts", "set_id", "n", "place", "own", "band", "rep",
                                      F.when(F.col("head").isNotNull(), F.col("last_rep")).alias("last_rep")))
-    heads = shared.where("parts > 1 and rep = set_id").select("cell", "band", "set_id")
-    lowest = heads.groupBy("cell", "band").agg(F.min("set_id").alias("rep"))
+    heads = shared.where("parts > 1 and rep = set_id").select("cell", "band", "own", "set_id")
+    lowest = heads.groupBy("cell", "band").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("rep"))
     pairs = (shared.select(F.col("rep").alias("a"), F.col("set_id").alias("b"))
              .union(shared.where("last_rep is not null").select("last_rep", "set_id"))
              .union(heads.join(lowest, ["cell", "band"]).select("rep", "set_id")))
