@@ -13,6 +13,7 @@ from threadlens.operators import boosting as bt
 from threadlens.operators.folds import contiguous_folds, shuffled_folds
 from threadlens.plans import models as P
 from threadlens.plans import text, threads
+from threadlens.sources.tables import read_comments
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -161,3 +162,9 @@ def test_ensemble_outputs(spark, small_dir):
     assert all(r["rounds_run"] == min(4, r["best_round"] + 2) for r in stops)
     header = spark.read.text(f"{path}/predictions_csv").first()[0]
     assert header == "id,predicted"
+
+
+def test_every_id_has_one_model_row(spark, odd_dir):
+    ids = [r["id"] for r in P.model_rows(spark, odd_dir).select("id").collect()]
+    known = {r["id"] for r in read_comments(spark, odd_dir).select("id").distinct().collect()}
+    assert len(ids) == len(known) and set(ids) == known
