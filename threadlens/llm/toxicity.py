@@ -32,7 +32,7 @@ from threadlens.session import ship_package
 from threadlens.sources.tables import read_table
 
 # Most labelled documents per label, words of clean documents and landmarks that are used.
-SAMPLE, CLEAN_WORDS, LANDMARKS = 4_000, 20_000, 256
+SAMPLE, CLEAN_WORDS, LANDMARKS = 4_000, 10_000, 192
 TABLE_BITS = 20
 DECAY, GAPS = 0.8, 2
 # Word margin from which a word counts as an insult.
