@@ -54,6 +54,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, split):
     assert Counter(tuple(r) for r in found) == similar_by_pairs(rows)
 
 
+def test_copies_in_different_partitions_link_their_variants(spark):
+    base = prose(60, 134)
+    variants = [(k, base + " " + " ".join(f"own{k}x{i}" for i in range(35))) for k in (2, 3, 4)]
+    rows = [(1, base), *variants, (5, base)]
+    found = similar_groups(spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA)).collect()
+    assert Counter(tuple(r) for r in found) == similar_by_pairs(rows)
+    assert {r["component_id"] for r in found} == {1}
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(*r, "a") for r in documents()]
     df = spark.createDataFrame(rows, SCHEMA + ", kept_id string")

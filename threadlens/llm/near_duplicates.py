@@ -182,15 +182,16 @@ def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of cells that several sets share, and pairs of each set with a representative."""
     group = Window.partitionBy("cell", "part").orderBy("band", "own", "set_id")
     band = F.floor(F.log("n") / F.log(F.lit(4 / 3))).cast("int")
-    rows = (cells.withColumn("band", band)
+    # A set has a row for every text block with a copy; these rows are neighbours, and one stays.
+    rows = (cells.withColumn("band", band).withColumn("before", F.lag("set_id").over(group))
+            .where("before is null or before != set_id")
             .withColumn("before", F.lag("set_id").over(group)).withColumn("after", F.lead("set_id").over(group))
             .withColumn("head", F.when(F.coalesce(F.lag("band").over(group) != F.col("band"), F.lit(True)), F.col("set_id"))))
     upto = group.rowsBetween(Window.unboundedPreceding, 0)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     rows = (rows.withColumn("rep", F.last("head", True).over(upto))
             .withColumn("last_rep", F.last("head", True).over(earlier))
-            .where("parts > 1 or (before is not null and before != set_id) or (after is not null and after != set_id)")
-            .where("before is null or before != set_id"))
+            .where("parts > 1 or before is not null or after is not null"))
     shared = cut_lineage(rows.select("cell", "parts", "set_id", "n", "place", "own", "band", "rep",
                                      F.when(F.col("head").isNotNull(), F.col("last_rep")).alias("last_rep")))
     heads = shared.where("parts > 1 and rep = set_id").select("cell", "band", "own", "set_id")
