@@ -69,3 +69,9 @@ def test_main_text_of_an_unknown_layout(spark):
     assert found[1] == f"Title & more\n{prose(1, 40)}.\nNext bold part, {prose(2, 30)}."
     assert found[2] == found[3] == ""
     assert [b.text for b in read_blocks("a<br>b<!-- c --> d<ul><li>e<li>f</ul>")] == ["a b d", "e", "f"]
+
+
+def test_self_closed_icons_keep_the_rest_of_the_article():
+    texts = lambda page: [b.text for b in read_blocks(page)]
+    assert texts('<article><p>One <svg class="i"/> two.</p><p>Three.</p></article>') == ["One two.", "Three."]
+    assert texts('<p>One <svg title="a > b" /> two <svg a="/"><title>no</title><path/></svg> three.</p>') == ["One two three."]

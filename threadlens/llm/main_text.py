@@ -35,7 +35,9 @@ from threadlens.sources.tables import read_table
 # Most pages of the table used for training.
 SAMPLE = 200
 
+# An svg element may close itself, as the icons inside a sentence do; the other raw elements cannot.
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)
+    | <svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>
     | <(?P<raw>script|style|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)
     | <(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
     | <[a-z/!?][^>]*(?:>|$)""", re.S | re.I | re.X)
