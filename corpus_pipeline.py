@@ -1,6 +1,7 @@
 """A document table prepared for training: each stage works on what the one before kept.
 
-1. ``language``: documents without a recognisable language go.
+1. ``language``: documents without a recognisable language go; if no document has a language
+   label to learn from, only those without letters.
 2. ``near duplicates``: one document of each group of near copies stays.
 3. ``benchmarks``: documents that hold passages of the evaluation benchmarks go.
 4. ``secrets``: credentials and other random-looking strings give way to a mark.

@@ -28,6 +28,12 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r["lang_pred"] for r in identify_language(df, empty).collect()} == {"und"}
 
 
+def test_without_language_labels_every_text_with_letters_stays(spark):
+    rows = [(1, ENGLISH, None), (2, "漢字", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
+    df = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    assert sorted(r["doc_id"] for r in keep_identified(df, df).collect()) == [1, 2]
+
+
 def test_quality_separates_shouting_and_repetition(spark):
     good = [prose(k, 30 + k) + "." for k in range(60)]
     bad = [t.upper().replace(" ", "!! ") for t in good[::2]] + [f"word{k} " * 40 for k in range(30)]

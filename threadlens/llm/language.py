@@ -118,8 +118,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, least: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose language the model learnt from ``labelled`` recognises."""
+    """The rows of ``docs`` whose language the model learnt from ``labelled`` recognises.
+
+    Without any label to learn from, every text with a letter stays.
+    """
     model = fit_languages(bounded_sample(labelled, "lang", "doc_id", SAMPLE))
+    if not model.languages:
+        # One language that fits every text leaves only those without letters unknown.
+        model = LanguageModel(["any"], np.zeros((1, BUCKETS)))
     found = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
 
