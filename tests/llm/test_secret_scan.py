@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,22 @@ def test_entropy_finds_unnamed_strings_and_spares_public_ones(spark):
     assert kinds[3] == kinds[4] == []
 
 
+def test_keys_with_slashes_are_no_paths(spark):
+    # Keys drawn at random for the test, in the alphabet of base64 without its plus sign.
+    pick = random.Random(5)
+    draw = lambda n: "".join(pick.choice(string.ascii_letters + string.digits) for _ in range(n))
+    keys = [f"{draw(k % 30 + 3)}/{draw(36 - k % 30)}" for k in range(200)]
+    paths = ["/usr/local/lib/python3/site-packages", "/r/askscience/comments/7x2k9p/why_is_the_sky_blue",
+             "/wp-content/uploads/2019/05/IMG_20190512_1234", "/src/main/java/org/apache/HttpClient4/",
+             "/api/v1/users/123e4567-e89b-12d3-a456-426614174000", "k7/" * 20_000]
+    rows = [(k, f"aws_secret_access_key = {t}") for k, t in enumerate(keys)] + [(1000 + k, t) for k, t in enumerate(paths)]
+    spans = {r["doc_id"]: [s["found"] for s in r["secret_spans"]]
+             for r in secret_spans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    # A random key may repeat so many characters that it stays under the entropy limit.
+    assert sum(len(spans[k]) == 1 and spans[k][0] in key for k, key in enumerate(keys)) >= 198
+    assert not any(spans[1000 + k] for k in range(len(paths)))
+
+
 def test_masking_keeps_other_text_and_columns(spark):
     df = spark.createDataFrame([(1, f"a {KEY} b", "x"), (2, None, "y"), (3, "", "z")], "doc_id long, text string, start string")
     rows = {r["doc_id"]: r for r in remove_secrets(df).collect()}

@@ -33,9 +33,13 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # Character class of a candidate and the entropy (bits) from which a window of it is suspect.
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.0), ("[0-9A-Z]+", 3.5), ("[0-9a-z]+", 3.6), (".+", 3.8))
+# A part of a path that reads as a word, perhaps with a short number, as a number or as a short
+# identifier in one case.  Keys in base64 may hold slashes too, but mix cases and digits.
+PATH_WORD = (r"(?:[A-Z]?[a-z]*(?:[A-Z][a-z]+)*+[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+"
+             r"|[0-9a-z]{1,12}|[0-9A-Z]{1,12})")
 # Random-looking strings that are no secrets.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"     # UUID
-           r"|^/?([a-z0-9_-]+/)+[a-z0-9_-]*$"                     # path
+           rf"|(?-i:^(?=[^/]*/)(?>{PATH_WORD}(?:[/_-]|$))*+$)"    # path
            r"|example|placeholder|changeme|dummy|x{6}|0123456789|abcdefghij"
            r"|^[a-z]+([_-][a-z]+)*[_-]?[0-9]{1,4}$")              # name with a number
 
