@@ -5,14 +5,15 @@ the next words of its piece as lead columns, padded behind the end of the piece.
 longest windows are counted; ``ROLLUP`` sums them over successively shorter beginnings, which
 gives the occurrences of all shorter phrases without a row per n-gram.
 
-Two such counts follow each other.  Windows of two words give the totals, words and pairs.
-A phrase is never more frequent than its pairs, so the windows of the longest phrases end
-before the first pair that misses the minimum.  Each task looks pairs up in a bitmap of fixed
-size; a pair that passes by chance costs a row and changes no count.
+A phrase is never more frequent than its parts.  So single words are counted first, then
+pairs of frequent words, and the windows of the longest phrases end before the first pair that
+misses the minimum.  Tasks look frequent parts up in a bitmap of fixed size; a part that
+passes by chance costs a row and changes no count.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +32,9 @@ LONGEST = 5
 TOP = 2000
 # A phrase gives way to a longer one that makes up this share of its occurrences.
 ABSORBED_PERCENT = 100
-BLOCK = 8 << 20
-# Bits of the pair bitmap (16 MB), in chunks of the size Spark's bitmap functions build.
-BITS, CHUNK = 1 << 27, 1 << 15
+BLOCK = 4 << 20
+# Bits of a bitmap (8 MB), in chunks of the size Spark's bitmap functions build.
+BITS, CHUNK = 1 << 26, 1 << 15
 
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -49,79 +50,90 @@ def _hashes(column: pa.Array) -> np.ndarray:
     return span_hashes(prefix_hashes(data, powers), at[:-1], at[1:], powers)
 
 
-def _pair_bits(lang: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The place of a pair of words in the bitmap, from the hashes of language and words."""
-    return (mix(mix(lang + first) * np.uint64(3) + second) % np.uint64(BITS)).astype(np.int64)
+def _places(lang: np.ndarray, *words_of: np.ndarray) -> np.ndarray:
+    """The places of phrases in the bitmap, from the hashes of their language and words."""
+    place = lang
+    for word in words_of:
+        place = mix(place * np.uint64(3) + word)
+    return (place % np.uint64(BITS)).astype(np.int64)
 
 
-def _windows(langs: pa.Array, data: np.ndarray, at: np.ndarray, order: int, pairs: np.ndarray | None) -> pa.Table:
-    """Distinct padded windows of a text block with their counts."""
+def _holds(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _windows(langs: pa.Array, data: np.ndarray, at: np.ndarray, known: int, order: int,
+             frequent: np.ndarray | None) -> pa.Table:
+    """Distinct padded windows of more than ``known`` words of a text block, with their counts."""
     data = LOWER[data]
     start, stop, offsets = words(data, at, LETTERS)
-    ends = np.cumsum(PIECE_ENDS[data], dtype=np.int32)
-    letters = LETTERS[data]
     text = pa.LargeStringArray.from_buffers(
-        len(start), pa.py_buffer(np.r_[0, np.cumsum(stop - start)]), pa.py_buffer(data[letters]))
-    coded = text.dictionary_encode()
-    code = coded.indices.to_numpy().astype(np.int64)
-    langs = langs.dictionary_encode()
+        len(start), pa.py_buffer(np.r_[0, np.cumsum(stop - start)]), pa.py_buffer(data[LETTERS[data]]))
+    coded, langs = text.dictionary_encode(), langs.dictionary_encode()
+    code, names = coded.indices.to_numpy(), coded.dictionary
     row = row_of(offsets)
     lang = langs.indices.to_numpy()[row]
-    joined = np.zeros(len(code), bool)      # whether the next word follows in the same piece
-    joined[:-1] = (row[1:] == row[:-1]) & (ends[start[1:]] == ends[start[:-1]]) if len(code) else False
-    if pairs is not None:
-        here = np.flatnonzero(joined)
-        word, tongue = _hashes(coded.dictionary), _hashes(langs.dictionary)
-        bit = _pair_bits(tongue[lang[here]], word[code[here]], word[code[here + 1]])
-        joined[here] = pairs[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
-    first = np.flatnonzero(joined) if pairs is not None else np.arange(len(code))
+    ends = np.cumsum(PIECE_ENDS[data], dtype=np.int32)[start]
+    joined = np.r_[(row[1:] == row[:-1]) & (ends[1:] == ends[:-1]), np.zeros(order, bool)]
+    del text, coded, data, start, stop, row, ends
+    if known:
+        word, tongue, here = _hashes(names), _hashes(langs.dictionary), np.flatnonzero(joined)
+        parts = [(0,), (1,)] if known == 1 else [tuple(range(known))]
+        for part in parts:
+            joined[here] &= _holds(frequent, _places(tongue[lang[here]], *(word[code[here + k]] for k in part)))
+    first = np.flatnonzero(np.logical_and.reduce([joined[k:k + len(code)] for k in range(known)])
+                           if known else np.ones(len(code), bool))
     columns, goes_on = {"lang": lang[first], "w1": code[first]}, np.ones(len(first), bool)
-    padded, joined = np.r_[code, np.zeros(order, np.int64)], np.r_[joined, np.zeros(order, bool)]
+    padded = np.r_[code, np.zeros(order, code.dtype)]
     for k in range(1, order):
         goes_on = goes_on & joined[first + k - 1]
-        columns[f"w{k + 1}"] = np.where(goes_on, padded[first + k], len(coded.dictionary))
+        columns[f"w{k + 1}"] = np.where(goes_on, padded[first + k], np.int32(len(names)))
     counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    names = pa.concat_arrays([coded.dictionary, pa.array([""], pa.large_string())]).cast(pa.string())
+    names = pa.concat_arrays([names, pa.array([""], pa.large_string())]).cast(pa.string())
     return pa.table({"lang": langs.dictionary.take(counted["lang"]),
                      **{c: names.take(counted[c]) for c in list(columns)[1:]}, "n": counted["count_all"]})
 
 
-def count_windows(docs: DataFrame, order: int, pairs: Broadcast | None = None) -> DataFrame:
-    """``lang``, ``length``, ``phrase`` (array) and ``f``: occurrences of all phrases up to ``order`` words.
+def count_phrases(docs: DataFrame, known: int, order: int, frequent: Broadcast | None = None) -> DataFrame:
+    """``lang``, ``length``, ``phrase`` (array) and ``f``: occurrences of phrases of up to ``order`` words.
 
-    The row of length 0 has the total of the language.  With ``pairs``, only phrases whose
-    neighbouring words are all in that bitmap are whole; shorter ones than two words are not.
+    Phrases of ``known`` words or fewer are left out, save that ``known = 0`` adds a row of
+    length 0 with all words of the language.  ``frequent`` is a bitmap of the phrases of
+    ``known`` words that reach the minimum; only phrases made of them are counted.
     """
     columns = [f"w{k}" for k in range(1, order + 1)]
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, at in text_blocks(batches, most=BLOCK):
-            yield from _windows(block["lang"], data, at, order, pairs and pairs.value).to_batches(100_000)
-
-    rows = docs.select("lang", "text").mapInArrow(
-        window_rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
-    sums = rows.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
-    length = F.lit(order) - F.length(F.replace(F.bin("summed"), F.lit("0"), F.lit("")))
-    phrase = F.array(*columns)
-    return (sums.withColumn("length", length.cast("int")).where("length >= 0")
-            .withColumn("phrase", F.slice(phrase, 1, F.col("length")))
+            yield from _windows(block["lang"], data, at, known, order, frequent and frequent.value).to_batches(50_000)
+
+    docs.select("lang", "text").mapInArrow(
+        window_rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"])).createOrReplaceTempView(
+        view := f"windows_{uuid.uuid4().hex}")
+    whole = min(known + 1, order) if known else 0
+    always, later = ", ".join(["lang", *columns[:whole]]), ", ".join(columns[whole:])
+    sums = docs.sparkSession.sql(f"SELECT lang, array({', '.join(columns)}) AS phrase, sum(n) AS f, "
+                                 f"{'bit_count(grouping_id())' if later else 0} AS summed "
+                                 f"FROM {view} GROUP BY {always}{f', ROLLUP({later})' if later else ''}")
+    docs.sparkSession.catalog.dropTempView(view)
+    return (sums.withColumn("length", (order - F.col("summed")).cast("int"))
+            .withColumn("phrase", F.slice("phrase", F.lit(1), F.col("length")))
             .where(~F.array_contains("phrase", "")).select("lang", "length", "phrase", "f"))
 
 
-def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """A bitmap with the places of all ``pairs`` (``lang``, ``phrase``), put together by Spark."""
+def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
+    """A bitmap with the places of all ``phrases`` of ``length`` words, put together by Spark."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            bit = _pair_bits(*(_hashes(b[c]) for c in ("lang", "first", "second")))
-            yield pa.RecordBatch.from_arrays([pa.array(bit)], names=["bit"])
+            yield pa.RecordBatch.from_arrays([pa.array(_places(*(_hashes(c) for c in b.columns)))], names=["bit"])
 
-    bits = pairs.select("lang", F.col("phrase")[0].alias("first"), F.col("phrase")[1].alias("second")).mapInArrow(
-        places, "bit long")
-    chunks = bits.groupBy((F.col("bit") / CHUNK).cast("long").alias("chunk")).agg(
-        F.bitmap_construct_agg(F.col("bit") % CHUNK).alias("bits"))
+    bits = phrases.where(F.col("length") == length).select(
+        "lang", *(F.col("phrase")[k].alias(f"w{k}") for k in range(length))).mapInArrow(places, "bit long")
+    chunks = bits.groupBy(F.expr(f"bit div {CHUNK}").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.col("bit") % CHUNK).alias("bits")).toArrow()
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
-    for chunk in chunks.toLocalIterator():
-        bitmap[chunk["chunk"]] = np.frombuffer(chunk["bits"], np.uint8)
+    for chunk, part in zip(chunks["chunk"].to_pylist(), chunks["bits"].to_pylist()):
+        bitmap[chunk] = np.frombuffer(part, np.uint8)
     return bitmap.ravel()
 
 
@@ -143,12 +155,13 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = cut_lineage(count_windows(docs, 2).where((F.col("length") == 0) | (F.col("f") >= min_count)))
-    known = short.where("length = 1")
-    if longest > 1:
-        pairs = spark.sparkContext.broadcast(_pair_bitmap(short.where("length = 2")))
-        known = known.union(count_windows(docs, longest, pairs).where((F.col("length") > 1) & (F.col("f") >= min_count)))
-    known = cut_lineage(known.withColumn("words", _joined(F.col("phrase"))))
+    known = cut_lineage(count_phrases(docs, 0, 1).where((F.col("length") == 0) | (F.col("f") >= min_count)))
+    totals = known.where("length = 0").select("lang", F.col("f").alias("n"))
+    for below, order in ((1, 2), (2, longest)):
+        if below < longest:
+            frequent = spark.sparkContext.broadcast(_bitmap(known, below))
+            known = known.union(cut_lineage(count_phrases(docs, below, order, frequent).where(F.col("f") >= min_count)))
+    known = known.where("length > 0").withColumn("words", _joined(F.col("phrase")))
     found = known.where("length > 1")
 
     inner = found.where("length > 2").select(
@@ -166,7 +179,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     part = known.select("lang", "words", "f")
     scored = (cuts.join(part.toDF("lang", "left", "l"), ["lang", "left"])
               .join(part.toDF("lang", "right", "r"), ["lang", "right"])
-              .join(short.where("length = 0").select("lang", F.col("f").alias("n")), "lang"))
+              .join(totals, "lang"))
     exact = {c: F.col(c).cast("decimal(18,0)") for c in "alrn"}
     scored = scored.withColumns({"over": exact["a"] * exact["n"] * 1000, "under": exact["l"] * exact["r"]})
     best = scored.withColumn("score", F.expr("over div under")).groupBy("lang", "words").agg(
