@@ -50,21 +50,26 @@ def _hashes(column: pa.Array) -> np.ndarray:
     return span_hashes(prefix_hashes(data, powers), at[:-1], at[1:], powers)
 
 
-def _places(lang: np.ndarray, *words_of: np.ndarray) -> np.ndarray:
-    """The places of phrases in the bitmap, from the hashes of their language and words."""
-    place = lang
+def _ids(lang: np.ndarray, *words_of: np.ndarray) -> np.ndarray:
+    """32-bit numbers of phrases from the hashes of their language and words."""
+    number = lang
     for word in words_of:
-        place = mix(place * np.uint64(3) + word)
-    return (place % np.uint64(BITS)).astype(np.int64)
+        number = mix(number * np.uint64(3) + word)
+    return (number >> np.uint64(32)).astype(np.int64)
 
 
-def _holds(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+def _holds(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    ids = ids % BITS
+    return (bitmap[ids >> 3] >> (ids & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _windows(langs: pa.Array, data: np.ndarray, at: np.ndarray, known: int, order: int,
-             frequent: np.ndarray | None) -> pa.Table:
-    """Distinct padded windows of more than ``known`` words of a text block, with their counts."""
+def _windows(langs: pa.Array, data: np.ndarray, at: np.ndarray, order: int, known: int = 0,
+             frequent: np.ndarray | None = None) -> tuple[pa.Table, pa.Array, pa.Array]:
+    """Distinct padded windows of a text block with their counts, and the languages and words they number.
+
+    Only windows of more than ``known`` words are returned, which end where a phrase of
+    ``known`` words is not in the bitmap ``frequent``.
+    """
     data = LOWER[data]
     start, stop, offsets = words(data, at, LETTERS)
     text = pa.LargeStringArray.from_buffers(
@@ -78,63 +83,78 @@ def _windows(langs: pa.Array, data: np.ndarray, at: np.ndarray, known: int, orde
     del text, coded, data, start, stop, row, ends
     if known:
         word, tongue, here = _hashes(names), _hashes(langs.dictionary), np.flatnonzero(joined)
-        parts = [(0,), (1,)] if known == 1 else [tuple(range(known))]
-        for part in parts:
-            joined[here] &= _holds(frequent, _places(tongue[lang[here]], *(word[code[here + k]] for k in part)))
-    first = np.flatnonzero(np.logical_and.reduce([joined[k:k + len(code)] for k in range(known)])
-                           if known else np.ones(len(code), bool))
+        for part in [(0,), (1,)] if known == 1 else [(0, 1)]:
+            joined[here] &= _holds(frequent, _ids(tongue[lang[here]], *(word[code[here + k]] for k in part)))
+    first = np.flatnonzero(joined) if known else np.arange(len(code))
     columns, goes_on = {"lang": lang[first], "w1": code[first]}, np.ones(len(first), bool)
     padded = np.r_[code, np.zeros(order, code.dtype)]
     for k in range(1, order):
         goes_on = goes_on & joined[first + k - 1]
         columns[f"w{k + 1}"] = np.where(goes_on, padded[first + k], np.int32(len(names)))
     counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    names = pa.concat_arrays([names, pa.array([""], pa.large_string())]).cast(pa.string())
-    return pa.table({"lang": langs.dictionary.take(counted["lang"]),
-                     **{c: names.take(counted[c]) for c in list(columns)[1:]}, "n": counted["count_all"]})
+    return counted, langs.dictionary, pa.concat_arrays([names, pa.array([""], pa.large_string())])
 
 
-def count_phrases(docs: DataFrame, known: int, order: int, frequent: Broadcast | None = None) -> DataFrame:
-    """``lang``, ``length``, ``phrase`` (array) and ``f``: occurrences of phrases of up to ``order`` words.
+def count_phrases(docs: DataFrame, order: int, pairs: Broadcast | None = None) -> DataFrame:
+    """``lang``, ``length``, ``phrase`` (array) and ``f``: occurrences of the phrases of up to ``order`` words.
 
-    Phrases of ``known`` words or fewer are left out, save that ``known = 0`` adds a row of
-    length 0 with all words of the language.  ``frequent`` is a bitmap of the phrases of
-    ``known`` words that reach the minimum; only phrases made of them are counted.
+    A row of length 0 has all words of the language.  With the bitmap ``pairs``, only phrases
+    of two or more words are counted whose neighbouring words are all in it.
     """
     columns = [f"w{k}" for k in range(1, order + 1)]
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, at in text_blocks(batches, most=BLOCK):
-            yield from _windows(block["lang"], data, at, known, order, frequent and frequent.value).to_batches(50_000)
-
-    docs.select("lang", "text").mapInArrow(
-        window_rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"])).createOrReplaceTempView(
-        view := f"windows_{uuid.uuid4().hex}")
-    whole = min(known + 1, order) if known else 0
-    always, later = ", ".join(["lang", *columns[:whole]]), ", ".join(columns[whole:])
-    sums = docs.sparkSession.sql(f"SELECT lang, array({', '.join(columns)}) AS phrase, sum(n) AS f, "
-                                 f"{'bit_count(grouping_id())' if later else 0} AS summed "
-                                 f"FROM {view} GROUP BY {always}{f', ROLLUP({later})' if later else ''}")
+            counted, langs, names = _windows(block["lang"], data, at, order, 2 if pairs else 0, pairs and pairs.value)
+            names = names.cast(pa.string())
+            yield from pa.table({"lang": langs.take(counted["lang"]), **{c: names.take(counted[c]) for c in columns},
+                                 "n": counted["count_all"]}).to_batches(50_000)
+
+    rows = docs.select("lang", "text").mapInArrow(
+        window_rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
+    rows.createOrReplaceTempView(view := f"windows_{uuid.uuid4().hex}")
+    always, summed = columns[:2 if pairs else 0], columns[2 if pairs else 0:]
+    sums = docs.sparkSession.sql(
+        f"SELECT lang, array({', '.join(columns)}) AS phrase, sum(n) AS f, "
+        f"{order}{' - bit_count(grouping_id())' if summed else ''} AS length FROM {view} "
+        f"GROUP BY {', '.join(['lang', *always])}{f', ROLLUP({", ".join(summed)})' if summed else ''}")
     docs.sparkSession.catalog.dropTempView(view)
-    return (sums.withColumn("length", (order - F.col("summed")).cast("int"))
-            .withColumn("phrase", F.slice("phrase", F.lit(1), F.col("length")))
+    return (sums.withColumn("phrase", F.slice("phrase", F.lit(1), F.col("length")))
             .where(~F.array_contains("phrase", "")).select("lang", "length", "phrase", "f"))
 
 
-def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
-    """A bitmap with the places of all ``phrases`` of ``length`` words, put together by Spark."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_places(*(_hashes(c) for c in b.columns)))], names=["bit"])
-
-    bits = phrases.where(F.col("length") == length).select(
-        "lang", *(F.col("phrase")[k].alias(f"w{k}") for k in range(length))).mapInArrow(places, "bit long")
-    chunks = bits.groupBy(F.expr(f"bit div {CHUNK}").alias("chunk")).agg(
-        F.bitmap_construct_agg(F.col("bit") % CHUNK).alias("bits")).toArrow()
+def _bitmap(spark: SparkSession, ids: DataFrame) -> Broadcast:
+    """A bitmap of phrase numbers, put together by Spark."""
+    bit = F.col("id") % BITS
+    chunks = ids.groupBy(F.floor(bit / CHUNK).alias("chunk")).agg(
+        F.bitmap_construct_agg(bit % CHUNK).alias("bits")).toArrow()
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
     for chunk, part in zip(chunks["chunk"].to_pylist(), chunks["bits"].to_pylist()):
         bitmap[chunk] = np.frombuffer(part, np.uint8)
-    return bitmap.ravel()
+    return spark.sparkContext.broadcast(bitmap.ravel())
+
+
+def _frequent_pairs(docs: DataFrame, frequent_words: DataFrame, min_count: int) -> Broadcast:
+    """A bitmap with all pairs of neighbouring words that occur ``min_count`` times, and a few others.
+
+    Pairs are counted by number; two that share one may pass together, but none is missed.
+    """
+    def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_ids(*(_hashes(c) for c in b.columns)))], names=["id"])
+
+    ids = frequent_words.select("lang", F.col("phrase")[0].alias("word")).mapInArrow(word_ids, "id long")
+    known = _bitmap(docs.sparkSession, ids)
+
+    def pair_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, data, at in text_blocks(batches, most=BLOCK):
+            counted, langs, names = _windows(block["lang"], data, at, 2, 1, known.value)
+            word, lang = _hashes(names), _hashes(langs)
+            number = _ids(lang[counted["lang"]], *(word[counted[c]] for c in ("w1", "w2")))
+            yield pa.RecordBatch.from_arrays([pa.array(number), counted["count_all"].combine_chunks()], names=["id", "n"])
+
+    sums = docs.select("lang", "text").mapInArrow(pair_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return _bitmap(docs.sparkSession, cut_lineage(sums.where(F.col("n") >= min_count).select("id")))
 
 
 def _joined(words_of: Column) -> Column:
@@ -155,13 +175,12 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known = cut_lineage(count_phrases(docs, 0, 1).where((F.col("length") == 0) | (F.col("f") >= min_count)))
-    totals = known.where("length = 0").select("lang", F.col("f").alias("n"))
-    for below, order in ((1, 2), (2, longest)):
-        if below < longest:
-            frequent = spark.sparkContext.broadcast(_bitmap(known, below))
-            known = known.union(cut_lineage(count_phrases(docs, below, order, frequent).where(F.col("f") >= min_count)))
-    known = known.where("length > 0").withColumn("words", _joined(F.col("phrase")))
+    single = cut_lineage(count_phrases(docs, 1).where((F.col("length") == 0) | (F.col("f") >= min_count)))
+    totals = single.where("length = 0").select("lang", F.col("f").alias("n"))
+    single = single.where("length = 1")
+    pairs = _frequent_pairs(docs, single, min_count)
+    known = single.union(count_phrases(docs, longest, pairs).where(F.col("f") >= min_count))
+    known = cut_lineage(known.withColumn("words", _joined(F.col("phrase"))))
     found = known.where("length > 1")
 
     inner = found.where("length > 2").select(
