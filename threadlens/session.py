@@ -69,10 +69,17 @@ def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` with a reliable checkpoint in the shared folder.
 
     Iterative jobs call this every round so that plans stay short and a lost executor
-    recomputes at most one round.
+    recomputes at most one round.  The shuffle files behind the rows go once they are written.
     """
-    checkpoint_root(spark or df.sparkSession)
-    return df.checkpoint(eager=True)
+    session = spark or df.sparkSession
+    checkpoint_root(session)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)     # a new plan, which heeds the setting
+    finally:
+        session.conf.set(setting, before)
 
 
 _SHIPPED: set[str] = set()
