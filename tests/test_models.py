@@ -7,6 +7,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql
 from threadlens.operators import boosting as bt
@@ -97,71 +98,130 @@ def test_design_matrix_width(spark, small_dir):
     assert len(rows) == feats.count()
 
 
-def test_early_stopped_fold_model_laws(spark, small_dir):
-    rows = P.model_rows(spark, small_dir)
-    labelled = shuffled_folds(rows.where("ups IS NOT NULL"), "id", 420)
-    params = {"maxIter": 12, "stepSize": 0.3, "maxDepth": 3, "subsamplingRate": 0.97,
-              "featureSubsetStrategy": "0.82"}
-    fit = bt.fit_fold(labelled, rows.where("ups IS NULL"), 0, 0, params, patience=4)
-    assert 1 <= fit.best_round <= fit.rounds_run == min(12, fit.best_round + 4)
-    assert fit.best_mae == min(fit.curve) == fit.curve[fit.best_round - 1]
-    oof = sorted(fit.held_out.collect(), key=lambda r: r["id"])
-    truth = sorted(labelled.where("fold = 0").select("id", "ups").collect(), key=lambda r: r["id"])
-    assert [r["id"] for r in oof] == [r["id"] for r in truth]
-    assert all(np.isfinite(r["oof"]) for r in oof)
-    held_mae = np.mean([abs(r["oof"] - t["ups"]) for r, t in zip(oof, truth)])
-    assert held_mae == pytest.approx(fit.best_mae, rel=1e-9)
-    scored = fit.scored.collect()
-    assert len(scored) == rows.where("ups IS NULL").count()
-    assert all(np.isfinite(r["prediction"]) for r in scored)
-
-
-def test_boosting_repeats_with_equal_seed(spark, small_dir):
-    rows = P.model_rows(spark, small_dir)
-    labelled = shuffled_folds(rows.where("ups IS NOT NULL"), "id", 420)
-    params = {"maxIter": 5, "stepSize": 0.2, "maxDepth": 3, "subsamplingRate": 0.8}
-    a = bt.fit_fold(labelled, None, 1, 7, params, patience=10)
-    b = bt.fit_fold(labelled, None, 1, 7, params, patience=10)
-    assert a.curve == b.curve
-    assert sorted(tuple(r) for r in a.held_out.collect()) == sorted(tuple(r) for r in b.held_out.collect())
-
-
-def test_tune_params_small_space(spark, small_dir):
+def made_up_rows(n: int, seed: int = 0) -> list[tuple]:
+    """Rows whose label follows from two numbers and a category, with gaps, made up for the test."""
+    pick = random.Random(seed)
+    rows = []
+    for k in range(n):
+        x, y, kind = pick.randrange(20), pick.choice([None, 1.5, 2.5, 40.0]), pick.choice([None, 0, 1, 5])
+        rows.append((f"id{k}", float(3 * (x > 7) + (y or 0) + 2 * (kind == 5) + pick.randrange(3)), k % 3, x, y, kind))
+    return rows
+
+
+ROWS = "id string, label double, fold int, x long, y double, kind int"
+
+
+def test_first_tree_equals_plain_search(spark):
+    rows = made_up_rows(300)
+    settings = bt.Settings(rounds=1, rate=1.0, depth=1, leaves=2, min_rows=5)
+    model = bt.boost(spark.createDataFrame(rows, ROWS).repartition(3), ["x", "y", "kind"], ["kind"],
+                     [bt.Model(settings, 0)]).models[0]
+    train = [r for r in rows if r[2] != 0]
+    mean_kind = statistics.fmean(r[5] for r in train if r[5] is not None)
+    best = None
+    for value in (lambda r: r[3], lambda r: r[4] or 0, lambda r: mean_kind if r[5] is None else r[5]):
+        for cut in {value(r) for r in train}:
+            sides = [[r[1] for r in train if (value(r) > cut) == side] for side in (False, True)]
+            if min(map(len, sides)) >= 5:
+                error = sum(len(s) * statistics.pvariance(s) for s in sides)
+                best = min(best or (error, None), (error, [statistics.fmean(s) for s in sides]), key=lambda b: b[0])
+    assert [model.start + v for v in model.trees[0].value[1:]] == pytest.approx(best[1], abs=1e-3)
+
+
+def test_early_stop_saved_forest_and_equal_reruns(spark, tmp_path):
+    df = spark.createDataFrame(made_up_rows(400), ROWS)
+    settings = bt.Settings(rounds=12, rate=0.9, depth=4, min_rows=3, row_share=0.8, feature_share=0.7, patience=3)
+    fits = [bt.boost(rows, ["x", "y", "kind"], ["kind"], [bt.Model(settings, k, s) for s in (0, 1) for k in range(3)])
+            for rows in (df, df.repartition(5))]
+    errors = [np.concatenate([m.errors for m in fit.models]) for fit in fits]
+    assert errors[0] == pytest.approx(errors[1])
+    assert fits[0].models[0].errors != fits[0].models[3].errors
+    fits[0].save(spark, str(tmp_path / "forest"))
+    again = bt.load_forest(spark, str(tmp_path / "forest")).predict(df, ["id", "fold", "label"]).collect()
+    for place, m in enumerate(fits[0].models):
+        assert len(m.errors) == min(12, m.best_round + 3) and m.errors[m.best_round - 1] == min(m.errors)
+        own = [abs(r["predictions"][place] - r["label"]) for r in again if r["fold"] == m.fold]
+        assert statistics.fmean(own) == pytest.approx(min(m.errors))
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 2.0, 0, None, None, None)]])
+def test_boosting_few_rows(spark, rows):
+    df = spark.createDataFrame(rows, ROWS)
+    forest = bt.boost(df, ["x", "y", "kind"], ["kind"], [bt.Model(bt.Settings(rounds=2), 1)])
+    assert [r["predictions"] for r in forest.predict(df, ["id"]).collect()] == [[r[1]] for r in rows]
+
+
+def test_presets_beat_the_median(spark, sf_dir):
+    scores = {r["model"]: r for r in P.score_summary(spark, sf_dir).collect()}
+    folds = contiguous_folds(P.model_rows(spark, sf_dir).where("ups IS NOT NULL").select("id", "ups"), ["id"]).collect()
+    plain = []
+    for k in range(5):
+        median = statistics.median(r["ups"] for r in folds if r["fold"] != k)
+        plain.append(statistics.fmean(abs(r["ups"] - median) for r in folds if r["fold"] == k))
+    for model in ("lgbm", "xgb"):
+        r = scores[model]
+        assert r["folds"] == 5 and r["min_score"] <= r["median_score"] <= r["max_score"]
+        assert r["mean_score"] < statistics.fmean(plain)
+
+
+def test_parameter_search_goes_on_where_it_stopped(spark, small_dir, monkeypatch):
     space = {"n_trees": (2, 4, True), "learning_rate": (0.05, 0.3, False), "max_depth": (2, 3, True),
              "num_leaves": (4, 8, True), "subsample": (0.7, 1.0, False), "feature_fraction": (0.7, 0.9, False),
              "min_split_gain": (0.0, 0.3, False), "min_child_weight": (0.01, 0.5, False)}
-    out = P.tune_params(spark, small_dir, trials=3, random_trials=2, folds=2, refit=False, space=space).collect()
-    assert [r["trial"] for r in out] == [1, 2, 3]
-    assert sum(r["is_best"] for r in out) == 1
-    best = min(out, key=lambda r: (r["mean_mae"], r["trial"]))
-    assert best["is_best"]
-    for r in out:
-        assert 2 <= r["n_trees"] <= 4 and 0.05 <= r["learning_rate"] <= 0.3 and r["mean_mae"] >= 0
+    search = lambda trials: P.tune_params(spark, small_dir, trials, random_trials=2, folds=2, space=space).collect()
+    first = search(2)
+    fitted = []
+    monkeypatch.setattr(P, "fit_models", lambda rows, models, fit=P.fit_models: fitted.append(len(models)) or fit(rows, models))
+    out = search(3)
+    assert fitted == [2, 1]     # one new trial over two folds, then the refit
+    assert [r["mean_mae"] for r in out[:2]] == [r["mean_mae"] for r in first]
+    assert [r["trial"] for r in out] == [1, 2, 3] and sum(r["is_best"] for r in out) == 1
+    assert min(out, key=lambda r: (r["mean_mae"], r["trial"]))["is_best"]
+    assert all(2 <= r["n_trees"] <= 4 and 0.05 <= r["learning_rate"] <= 0.3 for r in out)
+
+
+SMALL = bt.Settings(rounds=4, rate=0.3, depth=3, leaves=8, row_share=0.97, feature_share=0.82, patience=2)
 
 
 def test_ensemble_outputs(spark, small_dir):
-    params = {"maxIter": 4, "stepSize": 0.3, "maxDepth": 3, "subsamplingRate": 0.97,
-              "featureSubsetStrategy": "0.82", "minInstancesPerNode": 20}
-    path = P.ensemble_run(spark, small_dir, params=params, patience=2)
+    path = P.ensemble_run(spark, small_dir, SMALL)
     rows = P.model_rows(spark, small_dir)
     unlabelled = {r["id"] for r in rows.where("ups IS NULL").select("id").collect()}
-    labelled = {r["id"] for r in rows.where("ups IS NOT NULL").select("id").collect()}
+    labelled = {r["id"]: r["ups"] for r in rows.where("ups IS NOT NULL").select("id", "ups").collect()}
     preds = spark.read.parquet(f"{path}/predictions").collect()
-    assert {r["id"] for r in preds} == unlabelled
+    assert sorted(r["id"] for r in preds) == sorted(unlabelled)
     assert all(np.isfinite(r["predicted"]) for r in preds)
     oof = spark.read.parquet(f"{path}/oof").collect()
     by_id = {}
     for r in oof:
         by_id.setdefault(r["id"], {})[r["seed"]] = r["fold"]
-    assert set(by_id) == labelled
+    assert set(by_id) == set(labelled) and len(oof) == 2 * len(labelled)
     assert all(set(v) == {0, 1} and len(set(v.values())) == 1 for v in by_id.values())
     sizes = [sum(1 for v in by_id.values() if v[0] == f) for f in range(5)]
     assert max(sizes) - min(sizes) <= 1
     stops = spark.read.parquet(f"{path}/early_stopping").collect()
     assert len(stops) == 10
-    assert all(r["rounds_run"] == min(4, r["best_round"] + 2) for r in stops)
-    header = spark.read.text(f"{path}/predictions_csv").first()[0]
-    assert header == "id,predicted"
+    for s in stops:
+        assert s["rounds_run"] == min(4, s["best_round"] + 2)
+        own = [abs(r["oof"] - labelled[r["id"]]) for r in oof if (r["seed"], r["fold"]) == (s["seed"], s["fold"])]
+        assert statistics.fmean(own) == pytest.approx(s["best_mae"])
+    assert spark.read.text(f"{path}/predictions_csv").first()[0] == "id,predicted"
+
+
+def test_hidden_scores_change_no_prediction(spark, small_dir, tmp_path):
+    comments = read_comments(spark, small_dir)
+    hidden = P.hide_newest(comments).where("hidden").select("id").collect()
+    changed = comments.withColumn("ups", F.when(F.col("ups").isNotNull() & F.col("id").isin([r["id"] for r in hidden]),
+                                                1000 + F.col("ups")).otherwise(F.col("ups")))
+    for name in ("comment_embeddings", "stop_words"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    changed.write.parquet(f"{tmp_path}/comments.parquet")
+    before, after = ({r["id"]: r for r in P.holdout_predictions(spark, d, SMALL).collect()} for d in (small_dir, str(tmp_path)))
+    labelled = {r["id"] for r in comments.where("ups IS NOT NULL").select("id").collect()}
+    assert set(before) == {r["id"] for r in hidden} == set(after) and len(before) == len(labelled) // 5
+    for k, r in before.items():
+        assert r["predicted"] == pytest.approx(after[k]["predicted"])
+        assert r["baseline"] == after[k]["baseline"] and after[k]["true_ups"] == 1000 + r["true_ups"]
 
 
 def test_every_id_has_one_model_row(spark, odd_dir):

@@ -22,13 +22,13 @@ from threadlens.operators import boosting as bt
 from threadlens.operators import features as ft
 from threadlens.operators import threads as th
 from threadlens.operators.dedup import reduce_per_key
-from threadlens.operators.folds import contiguous_folds, shuffled_folds
+from threadlens.operators.folds import contiguous_folds, positions, shuffled_folds
 from threadlens.operators.text_stats import stop_word_list, text_statistics
 from threadlens.operators.threads import with_depth
 from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
-from threadlens.session import cut_lineage, path_exists, scratch_path
+from threadlens.session import cut_lineage, path_exists
 from threadlens.sources.tables import read_comments, read_stop_words
 
 SEEDS = (0, 1)
@@ -126,17 +126,22 @@ def _labelled_with_contiguous_folds(spark, data_dir):
     return cut_lineage(contiguous_folds(labelled, ["id"], FOLDS))
 
 
-def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 5) -> DataFrame:
+def fit_models(labelled: DataFrame, models: list[bt.Model]) -> bt.Forest:
+    """Boost ``models`` on labelled feature rows with ``fold``; only feature columns enter."""
+    categorical = [c for c in ft.CATEGORICAL if c in labelled.columns]
+    columns = [c for c in ft.numeric_features(labelled) if c != "fold"] + categorical
+    return bt.boost(labelled.withColumn("label", F.col("ups")), columns, categorical, models)
+
+
+def compare_models(spark: SparkSession, data_dir: str, presets: dict[str, bt.Settings] = bt.PRESETS) -> DataFrame:
     """MAE of the two boosted-tree presets on each of five contiguous folds."""
-    path = _store(spark, "compare", data_dir, bt.PRESETS)
+    path = _store(spark, "compare", data_dir, presets)
     saved = _saved(spark, path)
     if saved is not None:
         return saved
-    labelled = _labelled_with_contiguous_folds(spark, data_dir)
-    rows = []
-    for model, params in bt.PRESETS.items():
-        for fold, score in enumerate(bt.cross_validate(labelled, params, folds=FOLDS, parallelism=parallelism)):
-            rows.append((model, "mae", fold, float(score)))
+    names = [(name, fold) for name in presets for fold in range(FOLDS)]
+    forest = fit_models(_labelled_with_contiguous_folds(spark, data_dir), [bt.Model(presets[n], k) for n, k in names])
+    rows = [(name, "mae", fold, m.errors[-1]) for (name, fold), m in zip(names, forest.models) if m.errors]
     spark.createDataFrame(rows, "model string, metric string, fold int, score double") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -151,38 +156,41 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"))
 
 
-def ensemble_run(spark: SparkSession, data_dir: str, parallelism: int = 10, params: dict = bt.CHOSEN,
-                 patience: int = bt.PATIENCE) -> str:
+def fit_ensemble(rows: DataFrame, settings: bt.Settings = bt.CHOSEN) -> tuple[bt.Forest, DataFrame]:
+    """One model per seed and shuffled fold over the labelled ``rows``, and these with their ``fold``."""
+    labelled = cut_lineage(shuffled_folds(rows.where(F.col("ups").isNotNull()), "id", FOLD_SEED, FOLDS))
+    return fit_models(labelled, [bt.Model(settings, k, s) for s in SEEDS for k in range(FOLDS)]), labelled
+
+
+def mean_prediction(forest: bt.Forest, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and ``predicted``, the mean over all models of the forest."""
+    total = F.aggregate("predictions", F.lit(0.0), lambda total, x: total + x)
+    return forest.predict(rows, keep).select(*keep, (total / len(forest.models)).alias("predicted"))
+
+
+def ensemble_run(spark: SparkSession, data_dir: str, settings: bt.Settings = bt.CHOSEN) -> str:
     """Train the seed x fold ensemble once; returns the folder holding its outputs.
 
-    Outputs: ``early_stopping`` (seed, fold, best_round, rounds_run, best_mae), ``oof``
-    (id, seed, fold, oof), ``predictions`` (id, predicted) and ``predictions_csv`` (with
-    header id,predicted).
+    Outputs: ``models`` (readable by ``load_forest``), ``early_stopping`` (seed, fold,
+    best_round, rounds_run, best_mae), ``oof`` (id, seed, fold, oof), ``predictions``
+    (id, predicted) and ``predictions_csv`` (with header id,predicted).
     """
-    path = _store(spark, "ensemble", data_dir, params, SEEDS, FOLDS, FOLD_SEED, patience)
+    path = _store(spark, "ensemble", data_dir, settings, SEEDS, FOLDS, FOLD_SEED)
     if _saved(spark, f"{path}/predictions") is not None:
         return path
     rows = model_rows(spark, data_dir)
-    labelled = cut_lineage(shuffled_folds(rows.where(F.col("ups").isNotNull()), "id", FOLD_SEED, FOLDS))
-    to_predict = cut_lineage(rows.where(F.col("ups").isNull()))
-    tasks = [(lambda s=s, k=k: bt.fit_fold(labelled, to_predict, k, s, params, patience))
-             for s in SEEDS for k in range(FOLDS)]
-    fits = bt.run_parallel(tasks, parallelism)
-    stops = [(f.seed, f.fold, f.best_round, f.rounds_run, float(f.best_mae)) for f in fits]
+    forest, labelled = fit_ensemble(rows, settings)
+    forest.save(spark, f"{path}/models")
+    stops = [(m.seed, m.fold, m.best_round, len(m.errors), min(m.errors)) for m in forest.models if m.errors]
     spark.createDataFrame(stops, "seed int, fold int, best_round int, rounds_run int, best_mae double") \
         .write.mode("overwrite").parquet(f"{path}/early_stopping")
-    oof = fits[0].held_out
-    for f in fits[1:]:
-        oof = oof.unionByName(f.held_out)
-    oof.select("id", F.col("seed").cast("int"), F.col("fold").cast("int"), "oof") \
+    held_out = forest.predict(labelled, ["id", "fold"]).withColumn("seed", F.explode(F.array(*map(F.lit, SEEDS))))
+    place = F.array_position(F.array(*map(F.lit, SEEDS)), F.col("seed")).cast("int") - 1
+    held_out.select("id", "seed", "fold", F.get("predictions", place * FOLDS + F.col("fold")).alias("oof")) \
         .write.mode("overwrite").parquet(f"{path}/oof")
-    scored = fits[0].scored
-    for f in fits[1:]:
-        scored = scored.unionByName(f.scored)
-    predictions = scored.groupBy("id").agg(F.avg("prediction").alias("predicted"))
+    predictions = cut_lineage(mean_prediction(forest, rows.where(F.col("ups").isNull()), ["id"]))
+    predictions.write.mode("overwrite").option("header", "true").csv(f"{path}/predictions_csv")
     predictions.write.mode("overwrite").parquet(f"{path}/predictions")
-    spark.read.parquet(f"{path}/predictions").coalesce(1).write.mode("overwrite") \
-        .option("header", "true").csv(f"{path}/predictions_csv")
     return path
 
 
@@ -201,6 +209,50 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ensemble_run(spark, data_dir)}/predictions")
 
 
+def hide_newest(comments: DataFrame, share: int = 5) -> DataFrame:
+    """One row per id with ``true_ups``, where the newest ``1/share`` of the labelled rows lose ``ups``.
+
+    Ties in time go to the greater id.  Nothing else of a hidden row changes.
+    """
+    rows = cut_lineage(reduce_per_key(comments, "id"))
+    labelled = rows.where(F.col("ups").isNotNull()).select("id", "created_utc")
+    total = labelled.count()
+    placed = positions(labelled, ["created_utc", "id"])
+    newest = placed.where(F.col("_pos") >= total - total // share).select("id", F.lit(True).alias("_hidden"))
+    return cut_lineage(rows.withColumn("true_ups", F.col("ups")).join(newest, "id", "left")
+                       .withColumn("ups", F.when(F.col("_hidden").isNull(), F.col("ups")))
+                       .withColumn("hidden", F.coalesce("_hidden", F.lit(False))).drop("_hidden"))
+
+
+def holdout_predictions(spark: SparkSession, data_dir: str, settings: bt.Settings = bt.CHOSEN) -> DataFrame:
+    """The newest fifth of the scores, predicted by an ensemble that never saw them.
+
+    ``id``, ``subreddit``, ``true_ups``, ``predicted`` and ``baseline``, the median of the
+    scores that were left.  Scores are hidden before any feature is built.
+    """
+    path = _store(spark, "holdout", data_dir, settings, SEEDS, FOLDS, FOLD_SEED)
+    saved = _saved(spark, path)
+    if saved is not None:
+        return saved
+    comments = hide_newest(read_comments(spark, data_dir))
+    table = cut_lineage(ft.build_feature_table(
+        comments.select(*read_comments(spark, data_dir).columns), stop_word_list(read_stop_words(spark, data_dir)),
+        valid_vectors(spark, data_dir), fitted_centres(spark, data_dir)))
+    forest, _ = fit_ensemble(table, settings)
+    baseline = comments.agg(F.median("ups")).first()[0]
+    hidden = comments.where("hidden").select("id", "subreddit", "true_ups")
+    predicted = mean_prediction(forest, table.join(hidden.select("id"), "id", "left_semi"), ["id"])
+    hidden.join(predicted, "id").withColumn("baseline", F.lit(baseline).cast("double")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the score prediction on scores it has never seen, per forum, beside the median's."""
+    return holdout_predictions(spark, data_dir).groupBy("subreddit").agg(
+        F.count("*").alias("held_out"), F.avg(F.abs(F.col("predicted") - F.col("true_ups"))).alias("mae"),
+        F.avg(F.abs(F.col("baseline") - F.col("true_ups"))).alias("baseline_mae"))
+
+
 # Search space of the parameter search: (low, high, integral).
 SEARCH_SPACE = {
     "n_trees": (100, 1000, True),
@@ -214,13 +266,12 @@ SEARCH_SPACE = {
 }
 
 
-def spark_params(p: dict) -> dict:
-    """Boosted-tree settings for MLlib: leaves cap the depth; child weight maps to node size."""
-    depth = min(int(p["max_depth"]), max(1, math.ceil(math.log2(int(p["num_leaves"])))))
-    return {"maxIter": int(p["n_trees"]), "stepSize": float(p["learning_rate"]), "maxDepth": depth,
-            "subsamplingRate": float(p["subsample"]), "featureSubsetStrategy": f"{p['feature_fraction']:.4f}",
-            "minInfoGain": float(p["min_split_gain"]),
-            "minInstancesPerNode": 1 + int(round(float(p["min_child_weight"]) * 10))}
+def trial_settings(p: dict) -> bt.Settings:
+    """A trial of the search as settings of the booster, which counts rows where others weigh them."""
+    return bt.Settings(rounds=int(p["n_trees"]), rate=float(p["learning_rate"]), depth=int(p["max_depth"]),
+                       leaves=int(p["num_leaves"]), row_share=float(p["subsample"]),
+                       feature_share=float(p["feature_fraction"]), min_gain=float(p["min_split_gain"]),
+                       min_rows=max(1, math.ceil(p["min_child_weight"])))
 
 
 def _draw(rng: random.Random, space: dict = SEARCH_SPACE) -> dict:
@@ -265,28 +316,33 @@ def propose(trials: list[tuple[dict, float]], rng: random.Random, candidates: in
 
 
 def tune_params(spark: SparkSession, data_dir: str, trials: int = 20, random_trials: int = 5,
-                folds: int = FOLDS, seed: int = 0, parallelism: int = 5, refit: bool = True,
-                space: dict = SEARCH_SPACE) -> DataFrame:
+                folds: int = FOLDS, seed: int = 0, space: dict = SEARCH_SPACE) -> DataFrame:
     """Sequential model-based search of boosted-tree settings by mean fold MAE; refits the best.
 
     The first ``random_trials`` settings are seeded random draws from ``space``; each later
-    one maximises expected improvement over the trials so far.  Every trial is a
-    cross-validation on Spark; only the proposal runs on the driver.
+    one maximises expected improvement over the trials so far.  Every score is saved when it
+    is known, so a search that broke off goes on where it stopped.  The best settings are
+    refitted on all labelled rows by the same booster and saved as ``refit``.
     """
-    labelled = _labelled_with_contiguous_folds(spark, data_dir)
+    path = _store(spark, "search", data_dir, folds, seed, random_trials, sorted(space.items()))
+    labelled = None
     rng = random.Random(seed)
     done: list[tuple[dict, float]] = []
     for t in range(trials):
         p = _draw(rng, space) if t < random_trials else propose(done, rng, space=space)
-        scores = bt.cross_validate(labelled, spark_params(p), seed=seed, folds=folds, parallelism=parallelism)
-        done.append((p, float(np.mean(scores))))
+        saved = _saved(spark, f"{path}/trial-{t}")
+        if saved is None:
+            labelled = labelled or cut_lineage(contiguous_folds(
+                model_rows(spark, data_dir).where(F.col("ups").isNotNull()), ["id"], folds))
+            forest = fit_models(labelled, [bt.Model(trial_settings(p), k, seed) for k in range(folds)])
+            score = float(np.mean([m.errors[-1] for m in forest.models]))
+            spark.createDataFrame([(score,)], "mean_mae double").write.mode("overwrite").parquet(f"{path}/trial-{t}")
+        else:
+            score = saved.first()["mean_mae"]
+        done.append((p, score))
     best = min(range(len(done)), key=lambda i: (done[i][1], i))
-    if refit:
-        train = labelled
-        prep = ft.fit_preparation(train)
-        bt.regressor(spark_params(done[best][0]), seed).fit(
-            prep.transform(train).select("features", F.col("ups").cast("double").alias("label"))
-        ).write().overwrite().save(scratch_path(spark, "tuned_model"))
+    if labelled is not None:
+        fit_models(labelled, [bt.Model(trial_settings(done[best][0]), -1, seed)]).save(spark, f"{path}/refit")
     rows = [(i + 1, int(p["n_trees"]), float(p["learning_rate"]), int(p["max_depth"]), int(p["num_leaves"]),
              float(p["subsample"]), float(p["feature_fraction"]), float(p["min_split_gain"]),
              float(p["min_child_weight"]), s, i == best) for i, (p, s) in enumerate(done)]
