@@ -63,7 +63,7 @@ def author_reply_graph(comments: DataFrame) -> DataFrame:
     """``author_from``, ``author_to``, ``weight``: distinct parent comments through which
     ``author_from`` answered ``author_to``; self-pairs kept."""
     kept = real_authors(comments)
-    replies = kept.select("parent_id", F.col("author").alias("author_from")).distinct()
+    replies = kept.where(F.col("parent_id") != F.col("link_id")).select("parent_id", F.col("author").alias("author_from")).distinct()
     parents = kept.select(F.col("name").alias("_p_name"), F.col("author").alias("author_to"))
     pairs = lookup_join(replies, parents, "parent_id", "_p_name", how="inner")
     return pairs.groupBy("author_from", "author_to").agg(F.count(F.lit(1)).alias("weight"))

@@ -7,9 +7,9 @@ never saw keep NULL comment and thread metrics, and 0 for every author metric.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import graph as g
@@ -60,7 +60,11 @@ class NetworkModel:
     comment_metrics: DataFrame
     author_metrics: DataFrame
     link_metrics: DataFrame
-    elected: list
+
+    def save(self, path: str) -> None:
+        """Write the three metric tables below ``path`` for use on further comment sets."""
+        for part in fields(self):
+            getattr(self, part.name).write.mode("overwrite").parquet(f"{path}/{part.name}")
 
     def transform(self, df: DataFrame) -> DataFrame:
         """``df`` plus the thirteen graph columns."""
@@ -77,6 +81,11 @@ class NetworkModel:
         return out
 
 
+def load_network(spark: SparkSession, path: str) -> NetworkModel:
+    """The model that ``NetworkModel.save`` wrote to ``path``."""
+    return NetworkModel(**{part.name: spark.read.parquet(f"{path}/{part.name}") for part in fields(NetworkModel)})
+
+
 class NetworkFeatures:
     """Estimator of graph metrics; ``influential`` caps the VoteRank election."""
 
@@ -87,10 +96,8 @@ class NetworkFeatures:
         """Fit on ``comments``; ``trees`` may pass in their already computed tree metrics."""
         comments = cut_lineage(comments)
         authors = author_metrics(comments, self.influential)
-        elected = [r["author"] for r in authors.where("author_is_influential = 1").select("author").collect()]
         return NetworkModel(
             comment_metrics=cut_lineage(comment_metrics(comments, trees)),
             author_metrics=cut_lineage(authors),
             link_metrics=cut_lineage(g.link_popularity(comments)),
-            elected=elected,
         )

@@ -11,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.text import clean_text, lexicon_words
 from threadlens.operators import kmeans as km
 from threadlens.operators import vectors as vx
+from threadlens.operators.reports import top_per_group
 from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.reference_sql import REDUCED_COMMENTS_CTE, with_ctes
-from threadlens.session import glob_exists, path_exists, scratch_path
-from threadlens.sources.tables import read_comment_embeddings, read_comments
+from threadlens.session import cut_lineage, glob_exists, path_exists, scratch_path
+from threadlens.sources.tables import read_comment_embeddings, read_comments, read_stop_words
 
 K = 10
 RESTARTS = 20
@@ -123,6 +125,32 @@ def cluster_comments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return comment_names(spark, data_dir).join(assigned, "name", "left")
 
 
+def leading_words(texts: DataFrame, stop_words: DataFrame, most: int = 10) -> DataFrame:
+    """The words of each ``cluster`` that lead most over the other clusters, from ``text``.
+
+    A text counts once per word.  ``lead`` is the share of the cluster's texts with the word
+    less the share of all other texts with it.
+    """
+    texts = cut_lineage(texts.select("cluster", F.array_distinct(lexicon_words("text")).alias("words")))
+    sizes = texts.groupBy("cluster").agg(F.count("*").alias("size"))
+    inside = texts.select("cluster", F.explode("words").alias("word")).groupBy("cluster", "word").agg(
+        F.count("*").alias("inside")).join(stop_words.select("word"), "word", "left_anti")
+    inside = cut_lineage(inside)
+    counted = (inside.join(inside.groupBy("word").agg(F.sum("inside").alias("total")), "word")
+               .withColumn("outside", F.col("total") - F.col("inside"))
+               .join(sizes, "cluster"))
+    others = F.coalesce(F.try_divide(F.col("outside"), F.lit(texts.count()) - F.col("size")), F.lit(0.0))
+    return top_per_group(counted.withColumn("lead", F.col("inside") / F.col("size") - others), "cluster",
+                         [F.desc("lead"), F.asc("word")], most).select("cluster", "rank", "word", "inside", "outside", "lead")
+
+
+def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten words per topic cluster that tell a reader what it is about."""
+    clusters = km.assign_nearest(valid_vectors(spark, data_dir), fitted_centres(spark, data_dir))
+    texts = reduced_comments(spark, data_dir).select("name", clean_text("body").alias("text")).join(clusters, "name")
+    return leading_words(texts, read_stop_words(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the vector jobs.
 _VALID_VECTOR = ("embedding IS NOT NULL AND len(embedding) = 24 AND "
                  "list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import graph as g
-from threadlens.operators.network import NETWORK_FEATURES, NetworkFeatures, comment_metrics
+from threadlens.operators.alternation import author_loops
+from threadlens.operators.network import NETWORK_FEATURES, NetworkFeatures, comment_metrics, load_network
 from threadlens.operators.trees import tree_metrics
 from threadlens.operators.voterank import elected_frame, voterank as run_voterank
-from threadlens.plans.common import reduced_comments
+from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.reference_sql import REDUCED_COMMENTS_CTE, with_ctes
+from threadlens.session import path_exists
 from threadlens.sources.tables import COMMENT_COLUMNS
 
 
@@ -85,6 +87,23 @@ def comment_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
                     "com_out_degree_centrality", "com_in_degree_centrality", "link_popularity"))
 
 
+def transfer_network_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph metrics fitted on labelled comments and saved, attached to the comments to predict.
+
+    Comments and threads unknown to the labelled ones have no metrics, unknown authors zeros.
+    """
+    reduced = reduced_comments(spark, data_dir, materialise=True)
+    path = saved_result_path(spark, "network", data_dir, ("comments",))
+    if not path_exists(spark, f"{path}/link_metrics/_SUCCESS"):
+        NetworkFeatures().fit(reduced.where(F.col("ups").isNotNull())).save(path)
+    return load_network(spark, path).transform(reduced.where(F.col("ups").isNull())).select("name", *NETWORK_FEATURES)
+
+
+def author_self_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversation loops: replies to oneself and chains that alternate between two authors."""
+    return author_loops(reduced_comments(spark, data_dir, materialise=True))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 COMMENT_GRAPH_SQL = with_ctes(REDUCED_COMMENTS_CTE, """
 nodes AS (

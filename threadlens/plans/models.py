@@ -22,6 +22,7 @@ from threadlens.operators import boosting as bt
 from threadlens.operators import features as ft
 from threadlens.operators import threads as th
 from threadlens.operators.dedup import reduce_per_key
+from threadlens.operators.drift import distribution_gaps
 from threadlens.operators.folds import contiguous_folds, positions, shuffled_folds
 from threadlens.operators.text_stats import stop_word_list, text_statistics
 from threadlens.operators.threads import with_depth
@@ -29,7 +30,7 @@ from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
 from threadlens.session import cut_lineage, path_exists
-from threadlens.sources.tables import read_comments, read_stop_words
+from threadlens.sources.tables import COMMENT_COLUMNS, read_comments, read_stop_words
 
 SEEDS = (0, 1)
 FOLDS = 5
@@ -60,6 +61,16 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the comments to predict differ from the labelled ones, feature by feature."""
+    rows = ft.add_comment_features(reduced_comments(spark, data_dir, materialise=True),
+                                   stop_word_list(read_stop_words(spark, data_dir)))
+    columns = ["created_utc", *(c for c in ft.FEATURE_COLUMNS if c in rows.columns and c not in COMMENT_COLUMNS)]
+    gaps = distribution_gaps(rows, columns, F.col("ups").isNotNull())
+    return gaps.select("feature", F.col("missing1").alias("missing_train"), F.col("missing2").alias("missing_predict"),
+                       F.col("mean1").alias("mean_train"), F.col("mean2").alias("mean_predict"), "gap")
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per ``id``, with the score of the id's preferred raw version.
 

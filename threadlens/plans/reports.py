@@ -44,6 +44,15 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(ups).alias("max_ups"))
 
 
+def thread_reply_latency_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of reply delay per forum and depth: do deeper replies come slower?"""
+    reduced = reduced_comments(spark, data_dir, materialise=True)
+    replies = th.with_depth(th.parent_lookup(reduced).where("parent_found = 1"), tree_metrics(reduced))
+    hist = rp.value_histogram(replies, ["subreddit", "depth"], "time_since_parent")
+    return hist.groupBy("subreddit", "depth").agg(F.sum("_n").alias("replies"), *(
+        rp.nearest_rank("time_since_parent", p).alias(c) for c, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))))
+
+
 def forum_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per forum: volume, threads, people, labels, mean score, URL bodies, raw rows."""
     raw = read_comments(spark, data_dir).groupBy("subreddit_id").agg(F.count(F.lit(1)).alias("raw_rows"))
@@ -240,3 +249,18 @@ TOP_COMMENTS_PER_THREAD_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="""
 SELECT link_id, rank, name, ups, author FROM (
   SELECT link_id, CAST(row_number() OVER (PARTITION BY link_id ORDER BY ups DESC, name) AS INT) AS rank,
          name, ups, author FROM reduced WHERE ups IS NOT NULL) t WHERE rank <= 3""")
+
+THREAD_REPLY_LATENCY_SQL = with_ctes(REDUCED_COMMENTS_CTE, DEPTH_CTE, """
+delays AS (
+  SELECT r.subreddit, d.depth, r.created_utc - p.created_utc AS delay
+  FROM reduced r JOIN reduced p ON p.name = r.parent_id JOIN depths d ON d.name = r.name
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subreddit, depth ORDER BY delay) AS place,
+         count(*) OVER (PARTITION BY subreddit, depth) AS n
+  FROM delays)""", body="""
+SELECT subreddit, depth, count(*) AS replies,
+       min(delay) FILTER (WHERE place >= n * 0.25) AS q1,
+       min(delay) FILTER (WHERE place >= n * 0.5) AS median,
+       min(delay) FILTER (WHERE place >= n * 0.75) AS q3
+FROM ranked GROUP BY subreddit, depth""")
