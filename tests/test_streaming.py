@@ -1,63 +1,49 @@
-"""Upsert tables: replayed batches change nothing and merge order does not matter."""
+"""Appended tables: neither the order nor the repetition of batches matters, and restarts lose nothing."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.plans.threads import dedup_comments
-from threadlens.sources.tables import COMMENTS_SCHEMA, read_comments
-from threadlens.streaming.jobs import KeyedResult
-from threadlens.streaming.table import CommentTable
+from threadlens.sources.tables import read_comments
+from threadlens.streaming import jobs
 
 
-def test_keyed_result_replay_and_order(spark):
-    path = tempfile.mkdtemp(prefix="keyed-") + "/result"
-    result = KeyedResult(spark, path, ["k"], buckets=4)
-    first = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    second = spark.createDataFrame([("b", 20), ("d", 40)], "k string, v int")
-    result.upsert(first, 0)
-    result.upsert(second, 1)
-    result.upsert(second, 1)
-    got = sorted(tuple(r) for r in result.read().select("k", "v").collect())
-    assert got == [("a", 1), ("b", 20), ("c", 3), ("d", 40)]
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_comment_table_merges_in_any_order(spark, odd_dir):
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)])
+def test_batches_in_any_order(spark, odd_dir, order):
     comments = read_comments(spark, odd_dir).withColumn("_half", F.pmod(F.xxhash64("name", "ups"), F.lit(2)))
-    halves = [comments.where(F.col("_half") == h).drop("_half") for h in (0, 1)]
-    want = sorted(tuple(r) for r in dedup_comments(spark, odd_dir).collect())
-    for order in ((0, 1), (1, 0, 1, 0)):
-        table = CommentTable(spark, tempfile.mkdtemp(prefix="table-") + "/comments")
-        for h in order:
-            table.merge(halves[h])
-        assert sorted(tuple(r) for r in table.read().collect()) == want
-
-
-def _comment(name, day, ups, body="b"):
-    return (name, name[3:], "t3_a", "t3_a", "f", "t5_f", "u", 1551398400 + 86400 * day, ups, body)
-
-
-def test_a_name_that_changes_its_day_keeps_one_row(spark):
-    table = CommentTable(spark, tempfile.mkdtemp(prefix="table-") + "/comments")
-    frame = lambda *rows: spark.createDataFrame(rows, COMMENTS_SCHEMA)
-    table.merge(frame(_comment("t1_x", 0, 1), _comment("t1_y", 0, 5)))
-    table.merge(frame(_comment("t1_x", 3, 2)))
-    table.merge(frame(_comment("t1_x", 3, 2)))
-    current = lambda: sorted((r["name"], r["ups"]) for r in table.read().collect())
-    assert current() == [("t1_x", 2), ("t1_y", 5)]
-    table.compact()
-    table.merge(frame(_comment("t1_z", 1, 0), _comment("t1_y", 2, 4)))
-    assert current() == [("t1_x", 2), ("t1_y", 5), ("t1_z", 0)]
-
-
-def test_a_write_that_broke_off_is_ignored_and_replaced(spark):
-    path = tempfile.mkdtemp(prefix="table-") + "/comments"
-    table = CommentTable(spark, path)
-    table.merge(spark.createDataFrame([_comment("t1_x", 0, 1)], COMMENTS_SCHEMA))
-    unfinished = spark.createDataFrame([_comment("t1_x", 0, 9)], COMMENTS_SCHEMA)
-    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batches/{2:012d}")
-    assert [r["ups"] for r in table.read().collect()] == [1]
-    table.merge(spark.createDataFrame([_comment("t1_x", 0, 3)], COMMENTS_SCHEMA))
-    assert [r["ups"] for r in table.read().collect()] == [3]
+    table = tempfile.mkdtemp(prefix="table-") + "/comments"
+    for h in order:
+        jobs.append_comments(comments.where(F.col("_half") == h).drop("_half"), table)
+    assert rows_of(jobs.current_comments(spark, table)) == rows_of(dedup_comments(spark, odd_dir))
+
+
+def test_restarted_stream_equals_the_whole_table(spark, odd_dir):
+    comments = read_comments(spark, odd_dir)
+    work = tempfile.mkdtemp(prefix="stream-")
+    for part in comments.repartition(6).randomSplit([0.3, 0.5, 0.2], 5):
+        part.write.mode("append").parquet(f"{work}/incoming")
+        jobs.start_ingest(spark, f"{work}/incoming", f"{work}/table", f"{work}/checkpoint", files_per_trigger=5).awaitTermination()
+    jobs.start_ingest(spark, f"{work}/incoming", f"{work}/table", f"{work}/checkpoint").awaitTermination()    # nothing new
+    assert rows_of(jobs.current_comments(spark, f"{work}/table")) == rows_of(dedup_comments(spark, odd_dir))
+    assert jobs.exact_repeats(spark, f"{work}/table") == comments.count() - comments.distinct().count() > 0
+
+
+def test_counts_by_author_and_hour(spark, odd_dir):
+    import duckdb
+    comments = read_comments(spark, odd_dir)
+    source = os.path.join(odd_dir, "comments.parquet")
+    by_author = duckdb.sql(f"""SELECT author, count(DISTINCT name), min(created_utc), max(created_utc)
+                               FROM '{source}' WHERE author IS NOT NULL GROUP BY author""").fetchall()
+    assert rows_of(jobs.author_counts(comments)) == sorted(by_author, key=repr)
+    by_hour = duckdb.sql(f"""SELECT link_id, created_utc - created_utc % 3600, count(DISTINCT name), count(DISTINCT author)
+                             FROM '{source}' GROUP BY 1, 2""").fetchall()
+    assert rows_of(jobs.thread_activity(comments)) == sorted(by_hour, key=repr)

@@ -41,7 +41,8 @@ def _initial_state(comments: DataFrame) -> DataFrame:
         F.when(self_loop, F.lit(0))
          .otherwise((F.col("parent_id") == F.col("link_id")).cast("int")).alias("lr"),
         self_loop.alias("term"),
-        self_loop.alias("done"),
+        # A top-level comment has arrived already, so a busy post is nobody's join key.
+        (self_loop | (F.col("parent_id") == F.col("link_id"))).alias("done"),
         F.lit(True).alias("comment"),
     )
     tops = (named.select(F.col("parent_id").alias("node")).distinct()

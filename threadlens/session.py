@@ -118,13 +118,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run (staging output)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern`` on its file system."""
     jvm = spark.sparkContext._jvm

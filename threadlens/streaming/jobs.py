@@ -1,145 +1,64 @@
-"""Restartable streaming jobs over comment files arriving in a folder.
+"""Comments that arrive in batches or as files, appended as they are and reduced when read.
 
-Every job reads Parquet files with the declared comment schema, keeps its progress in a
-checkpoint folder and writes its result through ``foreachBatch``.  Results are idempotent
-upserts by key (or files named by the micro-batch id), so a micro-batch that is replayed
-after a failure changes nothing.  No watermark is set: rows of any age count.
+Streams write through Spark's Parquet sink, which keeps its progress in a checkpoint folder
+and lists every micro-batch once, so a restart loses no row and applies none twice.  Batches
+are appended the same way by hand; since reading keeps one version of each comment under a
+total order, neither the order of the rows nor their repetition matters.  No watermark is set:
+rows of any age count.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadlens.session import path_exists, remove_own_path
+from threadlens.operators.dedup import reduce_per_name
 from threadlens.sources.tables import COMMENT_COLUMNS, COMMENTS_SCHEMA
-from threadlens.streaming.table import CommentTable
 
-BUCKET = "_bucket"
 
+def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                 columns: list[str] = COMMENT_COLUMNS, available_now: bool = True,
+                 files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append ``columns`` of the comment files that arrive in ``source_dir`` to ``table_dir``.
 
-def comment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    With ``available_now`` the job ends when it has read what is there; else it waits for more.
+    """
     reader = spark.readStream.schema(COMMENTS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir).select(*COMMENT_COLUMNS)
+    writer = (reader.parquet(source_dir).select(*columns).writeStream.format("parquet")
+              .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+def append_comments(batch: DataFrame, table_dir: str) -> None:
+    """Add a batch of comments to a table; adding it again changes no result."""
+    reduce_per_name(batch.select(*COMMENT_COLUMNS)).write.mode("append").parquet(table_dir)
 
 
-def start_comment_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert arriving comments into the table at ``table_dir``; per-batch repeat counts go to
-    ``table_dir``'s sibling ``<table_dir>_metrics``."""
-    table = CommentTable(spark, table_dir)
-    metrics_dir = table_dir.rstrip("/") + "_metrics"
+def current_comments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The highest-ranking version of every comment in a table."""
+    return reduce_per_name(spark.read.schema(COMMENTS_SCHEMA).parquet(table_dir))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.count()
-        distinct_rows = batch.distinct().count()
-        table.merge(batch)
-        (batch.sparkSession.createDataFrame([(batch_id, rows, rows - distinct_rows)],
-                                            "batch_id long, rows long, exact_repeats long")
-         .write.mode("overwrite").parquet(f"{metrics_dir}/batch_id={batch_id}"))
-        batch.unpersist()
 
-    writer = comment_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(apply) \
-        .option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start()
+def exact_repeats(spark: SparkSession, table_dir: str) -> int:
+    """Rows of a table that repeat an earlier one exactly, whatever batch either came in."""
+    rows = spark.read.schema(COMMENTS_SCHEMA).parquet(table_dir)
+    return rows.count() - rows.distinct().count()
 
 
-class KeyedResult:
-    """A result table replaced key by key: each micro-batch's updated rows win.
+def author_counts(comments: DataFrame) -> DataFrame:
+    """Per author: comments, and the first and last time among all their versions."""
+    each = comments.where(F.col("author").isNotNull()).groupBy("author", "name").agg(
+        F.min("created_utc").alias("first"), F.max("created_utc").alias("last"))
+    return each.groupBy("author").agg(F.count("*").alias("comments"), F.min("first").alias("first_utc"),
+                                      F.max("last").alias("last_utc"))
 
-    Rows are stored partitioned by a hash bucket of the key; a micro-batch rewrites only
-    the buckets its updates touch (through a staging folder and dynamic partition
-    overwrite).  Replacing a key's row by its latest value is idempotent, so a replayed
-    micro-batch changes nothing.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
-        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), keys, buckets
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
-
-    def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path).drop(BUCKET) if self.exists() else None
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        bucketed = updates.withColumn(
-            BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
-        if not self.exists():
-            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            return
-        touched = [r[BUCKET] for r in bucketed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        merged = old.join(bucketed.select(*self.keys), self.keys, "left_anti").unionByName(bucketed)
-        staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        merged.write.partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
-        remove_own_path(self.spark, staging)
-
-
-def start_author_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per author: distinct comments and first/last activity, maintained in streaming state."""
-    result = KeyedResult(spark, out_dir, ["author"])
-    counts = (comment_stream(spark, source_dir, files_per_trigger)
-              .where(F.col("author").isNotNull())
-              .dropDuplicates(["author", "name"])
-              .groupBy("author")
-              .agg(F.count(F.lit(1)).alias("comments"), F.min("created_utc").alias("first_utc"),
-                   F.max("created_utc").alias("last_utc")))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(lambda df, i: result.upsert(df, i))
-              .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now).start()
-
-
-def start_thread_activity(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          available_now: bool = True, files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Per thread and hour-aligned window of creation time: distinct comments and distinct authors.
-
-    Two stateful streams: one de-duplicates names and counts them, the other de-duplicates
-    (thread, window, author) and counts authors; ``thread_activity_result`` joins the two.
-    """
-    def windowed():
-        return comment_stream(spark, source_dir, files_per_trigger).withColumn(
-            "window_start", F.col("created_utc") - F.pmod(F.col("created_utc"), F.lit(3600)))
-
-    comments = KeyedResult(spark, f"{out_dir}/comments", ["link_id", "window_start"])
-    authors = KeyedResult(spark, f"{out_dir}/authors", ["link_id", "window_start"])
-    per_name = (windowed().dropDuplicates(["link_id", "window_start", "name"]).groupBy("link_id", "window_start")
-                .agg(F.count(F.lit(1)).alias("comments")))
-    per_author = (windowed().where(F.col("author").isNotNull())
-                  .dropDuplicates(["link_id", "window_start", "author"])
-                  .groupBy("link_id", "window_start").agg(F.count(F.lit(1)).alias("distinct_authors")))
-    queries = []
-    for frame, sink, sub in ((per_name, comments, "comments"), (per_author, authors, "authors")):
-        writer = (frame.writeStream.outputMode("update").foreachBatch(lambda df, i, s=sink: s.upsert(df, i))
-                  .option("checkpointLocation", f"{checkpoint_dir}/{sub}"))
-        queries.append(_trigger(writer, available_now).start())
-    return queries
-
-
-def thread_activity_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    comments = KeyedResult(spark, f"{out_dir}/comments", ["link_id", "window_start"]).read()
-    authors = KeyedResult(spark, f"{out_dir}/authors", ["link_id", "window_start"]).read()
-    if authors is None:
-        return comments.withColumn("distinct_authors", F.lit(0).cast("bigint"))
-    return (comments.join(authors, ["link_id", "window_start"], "left")
-            .select("link_id", "window_start", "comments",
-                    F.coalesce("distinct_authors", F.lit(0)).cast("bigint").alias("distinct_authors")))
-
-
-def author_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return KeyedResult(spark, out_dir, ["author"]).read()
+def thread_activity(comments: DataFrame) -> DataFrame:
+    """Per thread and hour of creation: comments and distinct authors."""
+    hour = F.col("created_utc") - F.pmod(F.col("created_utc"), F.lit(3600))
+    each = comments.groupBy("link_id", hour.alias("window_start"), "name", "author").agg(F.count("*"))
+    return each.groupBy("link_id", "window_start").agg(
+        F.countDistinct("name").alias("comments"), F.countDistinct("author").alias("distinct_authors"))
