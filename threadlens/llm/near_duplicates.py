@@ -39,6 +39,9 @@ LETTERS[[32, *range(9, 14)]] = False
 
 # Representatives that a set is compared with in the first round.
 FIRST = 4
+# Words of the short sketch by which a join dismisses pairs.
+FOLDED = 8
+FOLDS = [f"f{k}" for k in range(FOLDED)]
 # Bytes by which two documents' shingles are compared; enough for sets of many thousands.
 HASH_BYTES = 6
 
@@ -84,6 +87,14 @@ def bit_sketches(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [packed[a // 8:b // 8] for a, b in zip(base[:-1].tolist(), base[1:].tolist())]
 
 
+def folded_sketches(hashes: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+    """Parity sketches of ``FOLDED`` 64-bit words for every row, one column per word."""
+    bits = 64 * FOLDED
+    row = row_of(offsets)
+    odd = np.bincount(row * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=(len(offsets) - 1) * bits)
+    return [pa.array(x) for x in np.packbits(odd & 1 > 0).view(np.int64).reshape(-1, FOLDED).T]
+
+
 def hamming(a: bytes, b: bytes) -> int:
     """Differing bits of two parity sketches, the wider folded to the width of the other."""
     x, y = sorted((a, b), key=len)
@@ -96,17 +107,19 @@ def hamming(a: bytes, b: bytes) -> int:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``set_id`` and ``sketch`` of every document."""
+    """``doc_id``, ``n`` (set size), ``set_id``, ``sketch`` and the short sketch of every document."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for block, data, at in text_blocks(batches):
             hashes, offsets = shingle_sets(data, at, powers)
             yield pa.RecordBatch.from_arrays(
                 [block["doc_id"], pa.array(np.diff(offsets)), pa.array(set_ids(hashes, offsets)),
-                 pa.array(bit_sketches(hashes, offsets), pa.binary())], names=["doc_id", "n", "set_id", "sketch"])
+                 pa.array(bit_sketches(hashes, offsets), pa.binary()), *folded_sketches(hashes, offsets)],
+                names=["doc_id", "n", "set_id", "sketch", *FOLDS])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(measure, f"doc_id {key}, n long, set_id long, sketch binary")
+    return docs.mapInArrow(measure, ", ".join(
+        [f"doc_id {key}, n long, set_id long, sketch binary", *(f"{f} long" for f in FOLDS)]))
 
 
 def _frequent_shingles(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,21 +218,24 @@ def _first_round(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared, pairs.where("a != b").distinct().withColumn("order", order).where(f"order <= {FIRST}").drop("order")
 
 
-def _second_round(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def _second_round(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that agree in a cell, can be similar and are not connected so far.
 
     If the cell is the first they share, the cells behind it are all they can have in common;
-    a pair too large for that either is not similar or meets in an earlier cell.
+    a pair too large for that either is not similar or meets in an earlier cell.  The short
+    sketches dismiss pairs within the join, so that few of those that differ leave it.
     """
     rows = (shared.select("cell", "set_id", "n", (F.col("n") - F.col("place") + 1).alias("left"))
             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))
     open_cells = (rows.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low != high").select("cell"))
-    rows = cut_lineage(rows.join(open_cells, "cell"))
+    rows = cut_lineage(rows.join(open_cells, "cell").join(sets.select("set_id", *FOLDS), "set_id"))
+    apart = " + ".join(f"bit_count(a.{f} ^ b.{f})" for f in FOLDS)
     a, b = rows.where("7 * left >= 6 * n").alias("a"), rows.alias("b")
     return (a.join(b, F.expr("a.cell = b.cell and a.component != b.component and b.n * 3 <= a.n * 4 "
                              "and 7 * least(a.left, b.left) >= 3 * (a.n + b.n) "
+                             f"and 7 * ({apart}) <= a.n + b.n "
                              "and (a.n < b.n or (a.n = b.n and a.set_id < b.set_id))"))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
 
@@ -281,13 +297,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     measured = cut_lineage(_measured(docs))
     sets = (measured.where("n > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.min_by("n", "doc_id").alias("n"), F.min_by("sketch", "doc_id").alias("sketch")))
+            .agg(F.min("doc_id").alias("doc_id"), F.min_by("n", "doc_id").alias("n"), F.min_by("sketch", "doc_id").alias("sketch"),
+                 *(F.min(f).alias(f) for f in FOLDS)))       # equal sets have equal sketches
     sets = cut_lineage(sets)
     total = measured.count()
     shared, pairs = _first_round(_cells(docs, _frequent_shingles(docs, total), max(1000, total // SPLIT)))
     links = _links(pairs, sets, docs)
     groups = components(links)
-    more = _links(_second_round(shared, groups), sets, docs)
+    more = _links(_second_round(shared, groups, sets), sets, docs)
     if more.take(1):
         groups = components(links.union(more))
     joined = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id")
