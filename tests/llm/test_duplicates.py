@@ -117,3 +117,38 @@ def test_repeated_passages_equal_all_strings(spark):
         == Counter(without_repeats(rows))
     assert remove_repeated(df).where("doc_id is null").first()["n_removed"] == 0
     assert remove_repeated(df.where("false")).count() == 0
+
+
+def test_previous_factors_equal_a_plain_search():
+    import numpy as np
+    from threadlens.llm.repeated_passages import previous_factors, smaller_before
+    pick = np.random.default_rng(5)
+    for size in (1, 2, 3, 40, 129):
+        docs = pick.integers(0, 12, size)
+        before = [max((j for j in range(i) if docs[j] < docs[i]), default=-1) for i in range(size)]
+        assert smaller_before(docs).tolist() == before
+        suffixes = pick.integers(0, 2, (size, 6)).astype(np.uint8)
+        suffixes = suffixes[np.lexsort(suffixes.T[::-1])]
+        shared = lambda a, b: next((k for k in range(6) if a[k] != b[k]), 6)
+        longest = [max((shared(suffixes[i], suffixes[j]) for j in range(size) if docs[j] < docs[i]), default=0)
+                   for i in range(size)]
+        assert previous_factors(suffixes, docs).tolist() == longest
+
+
+def test_long_copies_in_one_block_go_as_runs(spark):
+    text = prose(70, 30_000)
+    rows = [(1, text), (2, "ahead " + text[:200_000] + " between " + text[210_000:]), (3, prose(71, 50)), (4, text)]
+    found = remove_repeated(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert Counter((r["doc_id"], bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found) \
+        == Counter(without_repeats(rows))
+
+
+def test_anchors_do_not_depend_on_how_many_are_chosen_at_once(monkeypatch):
+    import numpy as np
+    from threadlens.llm import repeated_passages
+    from threadlens.llm.buffers import Powers
+    texts = [t.encode() for _, t in documents() if t]
+    data, at = np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    whole = repeated_passages.stretches(data, at, Powers())
+    monkeypatch.setattr(repeated_passages, "CHOSEN", 100)
+    assert all((a == b).all() for a, b in zip(whole, repeated_passages.stretches(data, at, Powers())))

@@ -56,14 +56,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
 
 
 class Powers:
-    """Powers of the hash base and its inverse, grown to the longest block seen."""
+    """Powers of the hash base and its inverse, for blocks of ``least`` bytes or the longest seen."""
 
-    def __init__(self) -> None:
+    def __init__(self, least: int = BLOCK_BYTES) -> None:
+        self.least = least
         self.up = self.down = np.ones(1, np.uint64)
 
     def reach(self, n: int) -> None:
         if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
+            size = max(n, self.least + 1)
             self.up = np.cumprod(np.r_[np.uint64(1), np.full(size, _BASE, np.uint64)])
             self.down = np.cumprod(np.r_[np.uint64(1), np.full(size, _BASE_INVERSE, np.uint64)])
 
