@@ -65,6 +65,17 @@ def test_masking_keeps_other_text_and_columns(spark):
     assert remove_secrets(df.where("false")).count() == 0
 
 
+def test_many_findings_in_one_text_and_clashing_columns(spark):
+    # Made-up assignments, some of them overlapping with what the entropy scan finds.
+    parts = [f"line {k} token=abc{k:06d}" if k % 7 else f"line {k} é secret={RANDOM}{k}" for k in range(40_000)]
+    text = "\n".join(parts)
+    df = spark.createDataFrame([(1, text, "a", "b", 5)], "doc_id long, text string, _text string, secret_spans string, _assign int")
+    found = remove_secrets(df).first()
+    assert found["text"].split("\n") == [f"line {k} [secret]" if k % 7 else f"line {k} é [secret]" for k in range(40_000)]
+    assert found[2:] == ("a", "b", 5)
+    assert secret_spans(df).columns == ["doc_id", "text", "_text", "_assign", "secret_spans"]
+
+
 def test_runs_without_python(spark):
     plan = secret_spans(spark.createDataFrame(documents(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

@@ -113,9 +113,10 @@ def _hot_range(found: str) -> str:
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secret_spans``, an array of (start, rank, kind, stop, found) in text order.
 
-    ``rank`` is the position of ``kind`` in ``KINDS``, so equal starts sort by kind.
+    ``rank`` is the position of ``kind`` in ``KINDS``, so equal starts sort by kind.  A column
+    of ``docs`` that is called ``secret_spans`` gives way.
     """
-    out = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    out = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     for name, pattern in zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE)):
         out = _with_matches(out, "_text", f"_{name}", pattern)
     long_enough = F.filter("_assign", lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= MIN_ASSIGNED)
@@ -131,8 +132,8 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         f"""transform(_{kind}, m -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}',
                                                  'stop', m.stop, 'found', m.found))"""
         for rank, kind in enumerate(KINDS)) + "))")
-    return (out.withColumn("secret_spans", spans)
-            .drop("_text", "_suspects", *(f"_{kind}" for kind in KINDS)))
+    return out.select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c.lower() != "secret_spans"),
+                      spans.alias("secret_spans"))
 
 
 def remove_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -140,15 +141,23 @@ def remove_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
 
     A text without findings, NULL included, stays as it is.
     """
-    found = secret_spans(docs, text)
-    pieces = F.expr(f"""
-        aggregate(secret_spans,
-          named_struct('at', 0L, 'parts', cast(array() as array<string>)),
-          (a, m) -> if(m.stop <= a.at, a, named_struct('at', m.stop, 'parts', if(m.start < a.at, a.parts,
-              concat(a.parts, array(substring(`{text}`, cast(a.at as int) + 1, cast(m.start - a.at as int)), '{mark}'))))),
-          a -> concat_ws('', a.parts, substring(`{text}`, cast(a.at as int) + 1)))""")
-    return (found.withColumn(text, F.when(F.size("secret_spans") > 0, pieces).otherwise(F.col(text)))
-            .select(*docs.columns))
+    found = secret_spans(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
+    part = lambda source, start, stop: f"substring({source}, cast({start} as int) + 1, cast({stop} - ({start}) as int))"
+    # Findings are taken in blocks, and each block cuts its pieces from its own part of the text.
+    joined = f"""aggregate(s, named_struct('at', acc.at, 'parts', cast(array() as array<string>)),
+        (a, m) -> if(m.stop <= a.at, a, named_struct('at', m.stop, 'parts', if(m.start < a.at, a.parts,
+            concat(a.parts, array({part("region", "a.at - acc.at", "m.start - acc.at")}, '{mark}'))))))"""
+    block = _let("s", f"slice(secret_spans, b * {_BLOCK} + 1, {_BLOCK})",
+                 _let("region", part("text", "acc.at", "array_max(transform(s, m -> m.stop))"),
+                      _let("x", joined, "named_struct('at', x.at, 'done', concat(acc.done, array(array_join(x.parts, ''))))")))
+    cleaned = F.expr(f"""
+        aggregate(sequence(0, cast((size(secret_spans) - 1) div {_BLOCK} as int)),
+          named_struct('at', 0L, 'done', cast(array() as array<string>)),
+          (acc, b) -> {block},
+          acc -> concat_ws('', acc.done, substring(text, cast(acc.at as int) + 1)))""")
+    cleaned = F.when(F.size("secret_spans") > 0, cleaned).otherwise(F.col("text"))
+    return found.select(*((cleaned if c.lower() == text.lower() else F.col("row").getField(c)).alias(c)
+                          for c in docs.columns))
 
 
 def _listed(spans: str) -> Column:
