@@ -44,6 +44,14 @@ def test_leaks_equal_a_plain_search(spark, monkeypatch, pass_chars):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, t in rows if not leaks(t)[1]}
 
 
+def test_leaks_in_repetitive_texts(spark):
+    items = spark.createDataFrame([("r", "so " * 1000), ("s", "other words")], "item_id string, text string")
+    df = spark.createDataFrame([(1, "so " * 200_000), (2, "so " * 9)], SCHEMA)
+    found = {r["doc_id"]: (r["leak_words"], r["leak_hits"], r["leak_items"]) for r in find_leaks(df, items).collect()}
+    assert found == {1: (200_000, 200_000, ["r"]), 2: (9, 0, [])}
+    assert find_leaks(df.where("false"), items).count() == 0 and remove_leaks(df, items.where("false")).count() == 2
+
+
 def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]

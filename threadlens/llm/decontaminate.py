@@ -27,7 +27,7 @@ from threadlens.sources.tables import read_table
 
 WINDOW = 10
 # Benchmark characters searched in one pass; a larger benchmark takes several passes.
-PASS_CHARS = 32_000_000
+PASS_CHARS = 2_000_000
 FILTER = 1 << 22
 
 LETTERS = np.zeros(256, bool)
@@ -56,12 +56,13 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Suffixes:
-    """Benchmark suffixes to look up: their first and last possible keys, lengths and items."""
+    """Distinct benchmark suffixes to look up: their first and last possible keys, lengths and items."""
 
     low: np.ndarray
     high: np.ndarray
     length: np.ndarray
-    item: np.ndarray
+    item: np.ndarray            # items of all suffixes, one suffix after the other
+    item_at: np.ndarray         # where those of each suffix begin
     names: list[str]
     pairs: np.ndarray           # which hashed word pairs begin a suffix
     single: np.ndarray          # items of one word
@@ -80,10 +81,18 @@ def benchmark_suffixes(items: pa.Table, window: int) -> Suffixes:
     high = np.where(beyond, np.uint64(2**64 - 1), low.view(">u8").reshape(-1, window)).astype(">u8")
     pairs = np.zeros(FILTER, bool)
     pairs[_pairs(hashes)[start[length[item] > 1]]] = True
-    return Suffixes(low, high.view(low.dtype).ravel(), length[item], item,
+    _, first, suffix = np.unique(low, return_index=True, return_inverse=True)
+    suffix, holder = np.divmod(np.unique(suffix * len(count) + item), max(1, len(count)))
+    return Suffixes(low[first], high.view(low.dtype).ravel()[first], length[item][first], holder,
+                    np.searchsorted(suffix, np.arange(len(first) + 1)),
                     [x or "" for x in items["item_id"].to_pylist()], pairs, np.unique(hashes[start[length[item] == 1]]))
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive numbers from each ``first`` on."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
 def find_in_shard(hashes: np.ndarray, offsets: np.ndarray, tests: Suffixes,
                   window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which words lie inside an occurrence, and the distinct (row, item) pairs that match."""
@@ -97,11 +106,13 @@ def find_in_shard(hashes: np.ndarray, offsets: np.ndarray, tests: Suffixes,
     keys = keys[order]
     first, last = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
     found = np.maximum(last - first, 0)
-    place = order[np.arange(found.sum()) + np.repeat(first - np.r_[0, np.cumsum(found)[:-1]], found)]
+    place = order[_ranges(first, found)]
     test = np.repeat(np.arange(len(found)), found)
     edge = (np.bincount(start[place], minlength=len(hashes) + 1)
             - np.bincount(start[place] + tests.length[test], minlength=len(hashes) + 1))
-    pairs = np.unique(row[place] * len(tests.names) + tests.item[test])
+    test, place = np.divmod(np.unique(test * len(offsets) + row[place]), len(offsets))
+    items = np.diff(tests.item_at)[test]
+    pairs = np.unique(np.repeat(place, items) * len(tests.names) + tests.item[_ranges(tests.item_at[test], items)])
     return np.cumsum(edge)[:-1] > 0, pairs // max(1, len(tests.names)), pairs % max(1, len(tests.names))
 
 
