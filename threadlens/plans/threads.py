@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators import chains
 from threadlens.operators import threads as th
 from threadlens.operators.threads import THREAD_FEATURES, add_thread_features, with_depth
 from threadlens.operators.dedup import duplicate_report
@@ -100,6 +101,23 @@ def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("time_since_parent").alias("mean_delay")))
 
 
+def chain_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the comments above each comment scored, all the way up its reply chain."""
+    return chains.chain_scores(reduced_comments(spark, data_dir, materialise=True))
+
+
+def thread_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment with its place in its thread, replies below what they answer, best-scored first."""
+    reduced = reduced_comments(spark, data_dir, materialise=True)
+    return (reduced.select("name", "link_id", "author", "body").join(chains.reading_order(reduced), "name")
+            .select("name", "link_id", "position", "level", "author", "body"))
+
+
+def features_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every comment that rest on earlier comments only, fit for forecasting its score."""
+    return chains.features_at_posting(reduced_comments(spark, data_dir, materialise=True))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 DEDUP_COMMENTS_SQL = with_ctes(REDUCED_COMMENTS_CTE, body="SELECT * FROM reduced")
@@ -163,3 +181,45 @@ SELECT p.subreddit, d.depth, count(*) AS comments, count(p.ups) AS labelled,
        avg(p.ups) AS mean_ups, avg(p.time_since_parent) AS mean_delay
 FROM parents p JOIN depths d USING (name)
 GROUP BY 1, 2""")
+
+CHAIN_SCORE_FEATURES_SQL = with_ctes(REDUCED_COMMENTS_CTE, """
+above AS (
+  SELECT c.name, p.name AS other, p.ups, p.parent_id, p.link_id, 1 AS hops
+  FROM reduced c JOIN reduced p ON p.name = c.parent_id AND c.parent_id <> c.name
+  UNION ALL
+  SELECT a.name, p.name, p.ups, p.parent_id, p.link_id, a.hops + 1
+  FROM above a JOIN reduced p ON p.name = a.parent_id AND a.parent_id <> a.other
+)""", body="""
+SELECT r.name, count(a.hops) AS above, count(a.ups) AS scored_above, max(a.ups) AS max_ups_above,
+       avg(a.ups) AS mean_ups_above, first(a.ups ORDER BY a.hops DESC) AS top_ups
+FROM reduced r LEFT JOIN above a USING (name)
+GROUP BY r.name""")
+
+THREAD_READING_ORDER_SQL = with_ctes(REDUCED_COMMENTS_CTE, """
+sorted AS (
+  SELECT *, {'s': coalesce(-ups, 9223372036854775807), 't': created_utc, 'n': name} AS place FROM reduced
+),
+walk AS (
+  SELECT c.name, c.link_id, c.author, c.body, 0 AS level, [c.place] AS path
+  FROM sorted c LEFT JOIN sorted p ON p.name = c.parent_id AND p.link_id = c.link_id AND p.name <> c.name
+  WHERE p.name IS NULL
+  UNION ALL
+  SELECT c.name, c.link_id, c.author, c.body, w.level + 1, list_append(w.path, c.place)
+  FROM walk w JOIN sorted c ON c.parent_id = w.name AND c.link_id = w.link_id AND c.name <> w.name
+)""", body="""
+SELECT name, link_id, row_number() OVER (PARTITION BY link_id ORDER BY path) AS position, level, author, body
+FROM walk""")
+
+FEATURES_AT_POSTING_SQL = with_ctes(REDUCED_COMMENTS_CTE, """
+joined AS (SELECT link_id, author, min(created_utc) AS t FROM reduced WHERE author IS NOT NULL GROUP BY ALL)
+""", body="""
+SELECT name, CASE WHEN author IS NOT NULL THEN count(*) OVER a END AS author_comments,
+       CASE WHEN author IS NOT NULL THEN avg(ups) OVER a END AS author_mean_ups,
+       CASE WHEN author IS NOT NULL THEN created_utc - max(created_utc) OVER a END AS author_pause,
+       count(*) OVER t AS thread_comments,
+       (SELECT count(*) FROM joined j WHERE j.link_id = r.link_id AND j.t < r.created_utc) AS thread_authors,
+       created_utc - max(created_utc) OVER t AS thread_pause, count(*) OVER p AS siblings
+FROM reduced r
+WINDOW a AS (PARTITION BY author ORDER BY created_utc RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       t AS (PARTITION BY link_id ORDER BY created_utc RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       p AS (PARTITION BY parent_id ORDER BY created_utc RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
