@@ -208,6 +208,20 @@ def test_ensemble_outputs(spark, small_dir):
     assert spark.read.text(f"{path}/predictions_csv").first()[0] == "id,predicted"
 
 
+def test_importance_of_shuffled_features(spark, small_dir):
+    found = {(r["kind"], r["name"]): r for r in P.feature_importance(spark, small_dir, SMALL).collect()}
+    assert len(found) == 48 and len({r["mae"] for r in found.values()}) == 1
+    path = P.ensemble_run(spark, small_dir, SMALL)
+    table = P.model_rows(spark, small_dir).where("ups IS NOT NULL").toPandas()
+    held_out = spark.read.parquet(f"{path}/oof").toPandas().merge(table[["id", "ups"]], on="id")
+    assert found["group", "text"]["mae"] == pytest.approx((held_out["oof"] - held_out["ups"]).abs().mean())
+    assert max(r["increase"] for r in found.values()) > 0
+    for (kind, name), r in found.items():
+        if kind == "feature" and table[name].nunique(dropna=False) == 1:
+            assert r["increase"] == 0
+    assert found["feature", "clusters"]["shuffled_mae"] == found["group", "cluster"]["shuffled_mae"]
+
+
 def test_hidden_scores_change_no_prediction(spark, small_dir, tmp_path):
     comments = read_comments(spark, small_dir)
     hidden = P.hide_newest(comments).where("hidden").select("id").collect()

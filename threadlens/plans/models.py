@@ -24,8 +24,10 @@ from threadlens.operators import threads as th
 from threadlens.operators.dedup import reduce_per_key
 from threadlens.operators.drift import distribution_gaps
 from threadlens.operators.folds import contiguous_folds, positions, shuffled_folds
-from threadlens.operators.text_stats import stop_word_list, text_statistics
-from threadlens.operators.threads import with_depth
+from threadlens.operators.importance import shuffled_errors
+from threadlens.operators.network import NETWORK_FEATURES
+from threadlens.operators.text_stats import TEXT_FEATURES, stop_word_list, text_statistics
+from threadlens.operators.threads import THREAD_FEATURES, with_depth
 from threadlens.plans.clusters import fitted_centres, valid_vectors
 from threadlens.plans.common import reduced_comments, saved_result_path
 from threadlens.plans.reference_sql import DEPTH_CTE, PARENTS_CTE, REDUCED_COMMENTS_CTE, with_ctes
@@ -220,6 +222,22 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ensemble_run(spark, data_dir)}/predictions")
 
 
+FEATURE_GROUPS = {"thread": ["created_utc", *THREAD_FEATURES], "text": TEXT_FEATURES,
+                  "network": NETWORK_FEATURES, "cluster": ["clusters"]}
+
+
+def feature_importance(spark: SparkSession, data_dir: str, settings: bt.Settings = bt.CHOSEN) -> DataFrame:
+    """How much the out-of-fold error of the ensemble grows when a feature or feature group is shuffled."""
+    path = ensemble_run(spark, data_dir, settings)
+    folds = spark.read.parquet(f"{path}/oof").where(F.col("seed") == SEEDS[0]).select("id", "fold")
+    rows = model_rows(spark, data_dir).withColumn("label", F.col("ups")).join(folds, "id")
+    parts = [("feature", c, [c]) for group in FEATURE_GROUPS.values() for c in group]
+    parts += [("group", name, group) for name, group in FEATURE_GROUPS.items()]
+    *shuffled, mae = shuffled_errors(bt.load_forest(spark, f"{path}/models"), rows, [group for _, _, group in parts])
+    return spark.createDataFrame([(kind, name, mae, error, error - mae) for (kind, name, _), error in zip(parts, shuffled)],
+                                 "kind string, name string, mae double, shuffled_mae double, increase double")
+
+
 def hide_newest(comments: DataFrame, share: int = 5) -> DataFrame:
     """One row per id with ``true_ups``, where the newest ``1/share`` of the labelled rows lose ``ups``.
 
