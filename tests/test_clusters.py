@@ -91,6 +91,21 @@ def test_kmeans_restarts_never_worse(spark, small_dir):
     assert many.cost <= one.cost + 1e-9
 
 
+def test_kmeans_looks_only_at_vectors_that_may_change_cluster(spark, sf_dir):
+    data = km._prepare(P.valid_vectors(spark, sf_dir), 24)
+    before = km._seed(data, 10, 3, 0, 24)
+    for _ in range(10):
+        n, sums = km._full_pass(data, before)
+        before = sums / n[:, :, None]
+    settled = km._settle(data, before, np.full(3, 0.02))
+    after = before + 0.002 * np.sin(np.arange(before.size)).reshape(before.shape)
+    assert all(km._moved(a, b) <= 0.02 for a, b in zip(after, before))
+    for got, want in zip(km._short_pass(settled, after[[0, 2]], [0, 2]), km._full_pass(data, after[[0, 2]])):
+        assert np.allclose(got, want, rtol=1e-12, atol=1e-9)
+    open_ = settled.map(lambda part: sum(map(len, part.open))).sum()
+    assert 0 < open_ < 0.2 * n.sum()
+
+
 def test_cluster_comments_covers_every_name(spark, sf_dir):
     rows = P.cluster_comments(spark, sf_dir, tempfile.mkdtemp(prefix="clusters-")).collect()
     names = {r["name"] for r in read_comments(spark, sf_dir).select("name").distinct().collect()}
