@@ -128,6 +128,26 @@ def test_first_tree_equals_plain_search(spark):
     assert [model.start + v for v in model.trees[0].value[1:]] == pytest.approx(best[1], abs=1e-3)
 
 
+def test_larger_siblings_are_derived_from_their_parents():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 9, (4000, 3)).astype(np.uint8)
+    rows = bt._Block(bins, bins[:, 0] * bins[:, 1] + rng.normal(size=4000), rng.integers(0, 5, 4000).astype(np.int32),
+                     np.arange(4000, dtype=np.uint64), np.zeros((1, 4000)))
+    model, tree, open_, before = bt.Model(bt.Settings(min_rows=5), 0, missing=[0] * 3), bt.Tree(), bt._Open(), None
+    for _ in range(4):
+        (added, _), = next(bt._sum_level(iter([rows]), [(0, model, tree, open_.slot)], 0, False))
+        tables = open_.tables(added, before)
+        ends = tree.nodes(bins)
+        for node, (sums, counts) in zip(open_.nodes, tables.swapaxes(0, 1)):
+            mine = (ends == node) & (rows.fold != 0)
+            for f in range(3):
+                assert counts[f].tolist() == np.bincount(bins[mine, f], minlength=bt.BINS).tolist()
+                assert sums[f].tolist() == np.bincount(bins[mine, f], np.rint(rows.label[mine] * bt._UNIT), bt.BINS).tolist()
+        assert added.shape[1] <= (len(open_.nodes) + 1) // 2 or len(open_.nodes) < 8
+        open_, before = bt._grow(tree, open_.nodes, tables, model, np.ones(3, bool)), tables
+    assert len(open_.nodes) > 8
+
+
 def test_early_stop_saved_forest_and_equal_reruns(spark, tmp_path):
     df = spark.createDataFrame(made_up_rows(400), ROWS)
     settings = bt.Settings(rounds=12, rate=0.9, depth=4, min_rows=3, row_share=0.8, feature_share=0.7, patience=3)
