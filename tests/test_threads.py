@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sqlcheck import assert_matches_sql
+from threadlens.operators.threads import add_thread_features
 from threadlens.plans import threads as P
+from threadlens.plans.common import reduced_comments
 
 CASES = [
     (P.dedup_comments, P.DEDUP_COMMENTS_SQL),
@@ -31,3 +35,10 @@ def test_thread_jobs_match_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4] + CASES[5:6], ids=["dedup", "depth", "parent", "impute", "num"])
 def test_thread_jobs_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_texts_are_shuffled_once_for_thread_features(spark, small_dir, capsys):
+    add_thread_features(reduced_comments(spark, small_dir, materialise=True)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    moved = [s for s in steps if re.match(r"\s*\(\d+\) (Broadcast)?Exchange", s) and "body#" in s]
+    assert len(moved) <= 1

@@ -21,6 +21,7 @@ from threadlens.sources.tables import COMMENT_COLUMNS
 SENTINEL_AUTHORS = ["[deleted]", "AutoModerator"]
 THREAD_FEATURES = ["parent_ups", "time_since_parent", "is_root", "depth", "weekday", "hour",
                    "num_comments", "deleted", "author_count", "parent_id_count"]
+_JOINED_COLUMNS = ["name", "id", "link_id", "parent_id", "author", "created_utc", "ups"]
 
 
 def is_root(df: DataFrame) -> DataFrame:
@@ -148,13 +149,17 @@ def add_thread_features(reduced: DataFrame, time_zone: str = "UTC",
     The body is blanked ('' for NULL or '[deleted]') as a side effect, as the deletion
     flag requires; missing depths become 0.
     """
-    df = parent_lookup(reduced).drop("parent_created_utc", "parent_found")
+    # Texts and forums are not needed for the joins and follow at the end, so they are shuffled once.
+    df = parent_lookup(reduced.select(*_JOINED_COLUMNS)).drop("parent_created_utc", "parent_found")
     df = is_root(df)
     df = with_depth(df, metrics).drop("rooted").fillna({"depth": 0})
     df = impute_parent_features(df)
     df = time_parts(df, time_zone)
     df = num_comments(df)
-    df = flag_deleted(df).withColumn("body", F.col("body_clean")).drop("body_clean")
     df = author_count(df)
     df = parent_id_count(df)
-    return df.select(*COMMENT_COLUMNS, *THREAD_FEATURES)
+    features = df.select(F.col("name").alias("_name"), F.col("id").alias("_id"),
+                         *(c for c in THREAD_FEATURES if c != "deleted"))
+    texts = flag_deleted(reduced).withColumn("body", F.col("body_clean"))
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("id").eqNullSafe(F.col("_id"))
+    return texts.join(features, same).select(*COMMENT_COLUMNS, *THREAD_FEATURES)
