@@ -143,3 +143,9 @@ def test_vector_jobs_match_sql(spark, request, folder):
     assert_matches_sql(P.pending_embeddings(spark, data_dir), data_dir, P.PENDING_EMBEDDINGS_SQL, tables)
     out = tempfile.mkdtemp(prefix="ingest-sql-")
     assert_matches_sql(P.ingest_embeddings(spark, data_dir, out), data_dir, P.INGEST_EMBEDDINGS_SQL, tables)
+
+
+def test_a_vector_between_two_centres_counts_once():
+    centres, x = np.array([[[1.0, 0.0], [-1.0, 0.0], [1.0, 0.0]]]), np.array([[0.0, 2.0], [3.0, 0.0], [-3.0, 0.0]])
+    n, sums = km._sums(km._members(km._gaps(x, centres)), x)
+    assert n.tolist() == [[2, 1, 0]] and sums.tolist() == [[[3.0, 2.0], [-3.0, 0.0], [0.0, 0.0]]]
