@@ -135,7 +135,7 @@ def test_larger_siblings_are_derived_from_their_parents():
                      np.arange(4000, dtype=np.uint64), np.zeros((1, 4000)))
     model, tree, open_, before = bt.Model(bt.Settings(min_rows=5), 0, missing=[0] * 3), bt.Tree(), bt._Open(), None
     for _ in range(4):
-        (added, _), = next(bt._sum_level(iter([rows]), [(0, model, tree, open_.slot)], 0, False))
+        (added, _), = next(bt._sum_level(iter([rows]), [(0, model, tree, open_.slot, np.arange(3))], 0, False))
         tables = open_.tables(added, before)
         ends = tree.nodes(bins)
         for node, (sums, counts) in zip(open_.nodes, tables.swapaxes(0, 1)):
@@ -143,11 +143,30 @@ def test_larger_siblings_are_derived_from_their_parents():
             for f in range(3):
                 assert counts[f].tolist() == np.bincount(bins[mine, f], minlength=bt.BINS).tolist()
                 assert sums[f].tolist() == np.bincount(bins[mine, f], np.rint(rows.label[mine] * bt._UNIT), bt.BINS).tolist()
-        assert added.shape[1] <= (len(open_.nodes) + 1) // 2 or len(open_.nodes) < 8
-        open_, before = bt._grow(tree, open_.nodes, tables, model, np.ones(3, bool)), tables
+        assert len(added[0]) == len(added[1]) <= (len(open_.nodes) + 1) // 2 or len(open_.nodes) < 8
+        open_, before = bt._grow(tree, open_.nodes, tables, model, np.arange(3)), tables
     assert len(open_.nodes) > 8
 
 
+def test_a_tree_with_all_its_leaves_needs_no_more_tables():
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, 9, (900, 2)).astype(np.uint8)
+    rows = bt._Block(bins, 1.0 * bins[:, 0], np.ones(900, np.int32), np.arange(900, dtype=np.uint64), np.zeros((1, 900)))
+    model, tree, open_ = bt.Model(bt.Settings(min_rows=1, leaves=2), 0, missing=[0, 0]), bt.Tree(), bt._Open()
+    (added, _), = next(bt._sum_level(iter([rows]), [(0, model, tree, open_.slot, np.arange(2))], 0, False))
+    assert bt._grow(tree, open_.nodes, open_.tables(added, None), model, np.arange(2)).nodes == []
+    assert len(tree.feature) == 3
+
+
+@pytest.mark.parametrize("most", [9, 1 << 30])
+def test_sums_and_counts_are_exact_for_small_and_huge_numbers(most):
+    rng = np.random.default_rng(5)
+    column, rest, use = rng.integers(0, 32, 5000).astype(np.uint8), rng.integers(-most, most, 3000) * 1.0, np.arange(3000)
+    sums, counts = bt._tables([column], use, np.zeros(3000, np.int64), rest, bt.BINS)
+    assert counts[0].tolist() == [int((column[:3000] == b).sum()) for b in range(bt.BINS)]
+    assert sums[0].tolist() == [rest[column[:3000] == b].sum() for b in range(bt.BINS)]
+
+
 def test_early_stop_saved_forest_and_equal_reruns(spark, tmp_path):
     df = spark.createDataFrame(made_up_rows(400), ROWS)
     settings = bt.Settings(rounds=12, rate=0.9, depth=4, min_rows=3, row_share=0.8, feature_share=0.7, patience=3)
