@@ -106,6 +106,30 @@ def test_kmeans_looks_only_at_vectors_that_may_change_cluster(spark, sf_dir):
     assert 0 < open_ < 0.2 * n.sum()
 
 
+@pytest.mark.parametrize("most", [1 << 19, 40])
+def test_kmeans_makes_many_passes_in_few_jobs(spark, sf_dir, monkeypatch, most):
+    vectors = P.valid_vectors(spark, sf_dir)
+    data = km._prepare(vectors, 24)
+    x, centres = np.concatenate(data.map(lambda b: b.x).collect()).astype(np.float64), km._seed(data, 10, 2, 0, 24)
+    costs, passes = [], 0
+    for c in centres:       # plain passes over all vectors
+        for step in range(1, 301):
+            nearest = km._sq_dist(x, c).argmin(axis=1)
+            new = np.array([x[nearest == j].mean(axis=0) for j in range(10)])
+            if np.abs(new - c).max() <= 1e-9:
+                break
+            c = new
+        costs.append(km._sq_dist(x, c).min(axis=1).sum())
+        passes = max(passes, step)
+    jobs = []
+    for name in ("_full_pass", "_settle", "_short_pass"):
+        monkeypatch.setattr(km, name, lambda *a, f=getattr(km, name): jobs.append(1) or f(*a))
+    monkeypatch.setattr(km, "OPEN_ROWS", most)      # 40: open vectors do not fit a task
+    fit = km.fit_kmeans(vectors, 10, 2)
+    assert fit.restart_costs == pytest.approx(costs) and abs(fit.iterations - passes) <= 1
+    assert most == 40 or len(jobs) < passes
+
+
 def test_cluster_comments_covers_every_name(spark, sf_dir):
     rows = P.cluster_comments(spark, sf_dir, tempfile.mkdtemp(prefix="clusters-")).collect()
     names = {r["name"] for r in read_comments(spark, sf_dir).select("name").distinct().collect()}
