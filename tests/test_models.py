@@ -281,3 +281,19 @@ def test_every_id_has_one_model_row(spark, odd_dir):
     ids = [r["id"] for r in P.model_rows(spark, odd_dir).select("id").collect()]
     known = {r["id"] for r in read_comments(spark, odd_dir).select("id").distinct().collect()}
     assert len(ids) == len(known) and set(ids) == known
+
+
+def test_rows_reach_the_leaf_that_a_walk_from_the_root_finds():
+    tree = bt.Tree(feature=[1, -1, 0, -1, 2, -1, -1], split=[3, 0, 0, 0, 30, 0, 0], child=[1, 0, 3, 0, 5, 0, 0],
+                   value=[0.0] * 7, depth=3)
+    bins = np.array([[a, b, c] for a in (0, 1, 31) for b in (0, 3, 4, 31) for c in (0, 30, 31)], np.uint8)
+
+    def walk(row: np.ndarray) -> int:
+        node = 0
+        while tree.feature[node] >= 0:
+            node = tree.child[node] + int(row[tree.feature[node]] > tree.split[node])
+        return node
+
+    ends = [walk(row) for row in bins]
+    assert set(ends) == {1, 3, 5, 6}
+    assert tree.nodes(bins).tolist() == tree.nodes(np.asfortranarray(bins)).tolist() == ends
